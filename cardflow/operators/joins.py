@@ -1,0 +1,21 @@
+"""Joins against small lookup tables.
+
+A lookup side is broadcast only after its row count has been checked against a bound; a
+larger side falls back to an ordinary shuffle join, which adaptive execution may still turn
+into a broadcast at run time.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a lookup side may have and still be broadcast to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def lookup_join(df: DataFrame, small: DataFrame, on, how: str = "left",
+                row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``df`` to ``small``, broadcasting ``small`` when it has at most ``row_limit`` rows."""
+    fits = small.limit(row_limit + 1).count() <= row_limit
+    return df.join(F.broadcast(small) if fits else small, on, how)
