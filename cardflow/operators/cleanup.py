@@ -42,8 +42,10 @@ def parsed_messages(messages: DataFrame, zone: str = "UTC") -> DataFrame:
     decoded = decoded_messages(messages, zone)
     prepared = decoded.select(*keep, "json_value",
                               jsonwire.prepare_text(F.col("json_value")).alias("_prepared"))
+    # The parse sits in a one-element explode: filters on its result cannot be pushed below
+    # a generator, so each payload is parsed once instead of again inside every later filter.
     typed = prepared.select(*keep, "json_value", "_prepared",
-                            jsonwire.typed_parse(F.col("_prepared")).alias("_typed"))
+                            F.explode(F.array(jsonwire.typed_parse(F.col("_prepared")))).alias("_typed"))
     judged = typed.select(*keep, "_typed", jsonwire.malformed_reason(
         F.col("json_value"), F.col("_prepared"), F.col("_typed")).alias("reason"))
     return judged.select(
@@ -53,15 +55,15 @@ def parsed_messages(messages: DataFrame, zone: str = "UTC") -> DataFrame:
         *jsonwire.wire_columns(F.col("reason"), F.col("_typed")))
 
 
-def attach_rate(df: DataFrame, rates: DataFrame) -> DataFrame:
+def attach_rate(df: DataFrame, rates: DataFrame, rate_rows: int | None = None) -> DataFrame:
     """Add ``rate`` and ``rate_source`` for each row's ingest_date, never multiplying rows.
 
     ``rates`` is a daily rate table (rate_date, rate, source) with one row per date; dates
-    it lacks take the fallback.
+    it lacks take the fallback. ``rate_rows`` bounds its rows when the caller knows it.
     """
     daily = rates.select(F.col("rate_date").alias("ingest_date"),
                          F.col("rate").alias("_rate"), F.col("source").alias("_source"))
-    joined = lookup_join(df, daily, "ingest_date", "left")
+    joined = lookup_join(df, daily, "ingest_date", "left", known_rows=rate_rows)
     return (joined
             .withColumn("rate", F.coalesce(F.col("_rate"), F.lit(FALLBACK_RATE).cast(RATE_TYPE)))
             .withColumn("rate_source", F.coalesce(F.col("_source"), F.lit("fallback")))
@@ -91,21 +93,22 @@ def normalised(parsed: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> Dat
         *_LINEAGE, "rate", "rate_source", *keep)
 
 
-def well_formed_transactions(messages: DataFrame, rates: DataFrame, zone: str = "UTC") -> DataFrame:
+def well_formed_transactions(messages: DataFrame, rates: DataFrame, zone: str = "UTC",
+                             rate_rows: int | None = None) -> DataFrame:
     """Every message that parses, fraud included, normalised and converted."""
     parsed = parsed_messages(messages, zone).filter(~F.col("malformed"))
-    return normalised(attach_rate(parsed.select(*FIELD_NAMES, *_LINEAGE), rates))
+    return normalised(attach_rate(parsed.select(*FIELD_NAMES, *_LINEAGE), rates, rate_rows))
 
 
 def clean_transactions(messages: DataFrame, rates: DataFrame, zone: str = "UTC",
-                       with_rate: bool = False) -> DataFrame:
+                       with_rate: bool = False, rate_rows: int | None = None) -> DataFrame:
     """The landing rows: messages that parse and whose fraud flag is exactly 'No'.
 
     Identical payloads at different offsets stay separate rows; nothing is validated.
     """
     parsed = (parsed_messages(messages, zone)
               .filter(~F.col("malformed") & cleaning.is_clean_flag(F.col("is_fraud"))))
-    rows = normalised(attach_rate(parsed.select(*FIELD_NAMES, *_LINEAGE), rates))
+    rows = normalised(attach_rate(parsed.select(*FIELD_NAMES, *_LINEAGE), rates, rate_rows))
     extra = ["rate", "rate_source"] if with_rate else []
     return rows.select(*LANDING_COLUMNS, *extra)
 

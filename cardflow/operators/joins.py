@@ -15,7 +15,12 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def lookup_join(df: DataFrame, small: DataFrame, on, how: str = "left",
-                row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``df`` to ``small``, broadcasting ``small`` when it has at most ``row_limit`` rows."""
-    fits = small.limit(row_limit + 1).count() <= row_limit
+                row_limit: int = BROADCAST_ROW_LIMIT, known_rows: int | None = None) -> DataFrame:
+    """Join ``df`` to ``small``, broadcasting ``small`` when it has at most ``row_limit`` rows.
+
+    ``known_rows`` is an upper bound on ``small``'s rows proven by the caller; without it the
+    rows are counted (at most ``row_limit`` + 1 of them).
+    """
+    rows = known_rows if known_rows is not None else small.limit(row_limit + 1).count()
+    fits = rows <= row_limit
     return df.join(F.broadcast(small) if fits else small, on, how)

@@ -25,12 +25,20 @@ def daily_rates(spark: SparkSession, tables_dir: str,
                                   settings.first_day, settings.last_day)
 
 
+def daily_rates_bound(spark: SparkSession, tables_dir: str,
+                      settings: RunSettings = DEFAULT_SETTINGS) -> int:
+    """An upper bound on the daily rate table's rows, from the response count alone."""
+    return rate_source.rate_table_bound(read_table(spark, tables_dir, RATE_DOCS),
+                                        settings.first_day, settings.last_day)
+
+
 def clean_transactions(spark: SparkSession, tables_dir: str,
                        settings: RunSettings = DEFAULT_SETTINGS, with_rate: bool = False) -> DataFrame:
     """The landing rows the batch clean-up produces over the whole message log."""
     return cleanup.clean_transactions(messages(spark, tables_dir),
                                       daily_rates(spark, tables_dir, settings),
-                                      settings.zone, with_rate=with_rate)
+                                      settings.zone, with_rate=with_rate,
+                                      rate_rows=daily_rates_bound(spark, tables_dir, settings))
 
 
 def accepted_transactions(spark: SparkSession, tables_dir: str,
@@ -42,10 +50,12 @@ def accepted_transactions(spark: SparkSession, tables_dir: str,
 def message_outcomes(spark: SparkSession, tables_dir: str,
                      settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Every message with what became of it: malformed, filtered, rejected or accepted."""
-    return outcomes_of(messages(spark, tables_dir), daily_rates(spark, tables_dir, settings), settings.zone)
+    return outcomes_of(messages(spark, tables_dir), daily_rates(spark, tables_dir, settings), settings.zone,
+                       daily_rates_bound(spark, tables_dir, settings))
 
 
-def outcomes_of(msgs: DataFrame, rates: DataFrame, zone: str = "UTC") -> DataFrame:
+def outcomes_of(msgs: DataFrame, rates: DataFrame, zone: str = "UTC",
+                rate_rows: int | None = None) -> DataFrame:
     """Per message: src_partition, src_offset, ingest_date, outcome, rate_source.
 
     ``outcome`` is 'malformed', 'filtered' (fraud flag not exactly 'No'), 'rejected' (refused
@@ -53,7 +63,7 @@ def outcomes_of(msgs: DataFrame, rates: DataFrame, zone: str = "UTC") -> DataFra
     """
     parsed = cleanup.parsed_messages(msgs, zone)
     lineage = ["src_partition", "src_offset", "ingest_date"]
-    rated = cleanup.attach_rate(parsed.select(*FIELD_NAMES, *lineage, "malformed"), rates)
+    rated = cleanup.attach_rate(parsed.select(*FIELD_NAMES, *lineage, "malformed"), rates, rate_rows)
     checked = validate.validate_rows(cleanup.normalised(rated, keep=["malformed"]))
     return checked.select(*lineage, _outcome().alias("outcome"), "rate_source")
 

@@ -70,7 +70,8 @@ def parse_usd(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFA
 def convert_to_vnd(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """USD amounts converted at their ingest day's rate."""
     rows = cleanup.attach_rate(_well_formed(spark, tables_dir, settings),
-                               inputs.daily_rates(spark, tables_dir, settings))
+                               inputs.daily_rates(spark, tables_dir, settings),
+                               inputs.daily_rates_bound(spark, tables_dir, settings))
     usd = money.parse_usd(F.col("amount"))
     return rows.select(*_KEY, "ingest_date", "rate", usd.alias("amount_usd"),
                        money.convert_to_vnd(F.col("amount"), usd, F.col("rate")).alias("amount_vnd"))
