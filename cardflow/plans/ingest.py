@@ -88,3 +88,10 @@ def malformed_message_quarantine(spark: SparkSession, tables_dir: str,
                      f"{work}/quarantine", mode="overwrite")
     return (spark.read.parquet(f"{work}/quarantine")
             .select("src_partition", "src_offset", "ingest_date", "reason", "value"))
+
+
+# Reference SQL (DuckDB) for the jobs above, as test oracles.
+LANDING_COLUMNS_SQL = ", ".join(LANDING_COLUMNS)
+INGEST_BATCH_BACKFILL_SQL = inputs.with_cleanup(f"SELECT {LANDING_COLUMNS_SQL} FROM checked")
+MALFORMED_MESSAGE_QUARANTINE_SQL = inputs.with_cleanup(
+    "SELECT src_partition, src_offset, ingest_date, reason, value FROM parsed WHERE malformed")

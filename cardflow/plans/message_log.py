@@ -65,3 +65,24 @@ def replayed_message_report(spark: SparkSession, tables_dir: str,
 def late_message_report(spark: SparkSession, tables_dir: str,
                         settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     return late_messages(inputs.messages(spark, tables_dir), settings.zone)
+
+
+# Reference SQL (DuckDB) for the reports above, as test oracles.
+_DAY_SQL = "DATE '1970-01-01' + CAST(floor(epoch_us({ts}) / 86400000000) AS INTEGER)"
+TOPIC_OFFSET_GAPS_SQL = (
+    "SELECT partition, prev + 1 AS gap_start, \"offset\" - 1 AS gap_end, \"offset\" - prev - 1 AS missing FROM ("
+    "  SELECT partition, \"offset\", lag(\"offset\") OVER (PARTITION BY partition ORDER BY \"offset\") AS prev "
+    "  FROM txn_messages) WHERE \"offset\" > prev + 1")
+LATE_MESSAGE_REPORT_SQL = (
+    "SELECT partition AS src_partition, \"offset\" AS src_offset, " + _DAY_SQL.format(ts='"timestamp"')
+    + " AS ingest_date, epoch_us(prior) - epoch_us(\"timestamp\") AS lag_micros, "
+    + _DAY_SQL.format(ts='"timestamp"') + " <> " + _DAY_SQL.format(ts="prior") + " AS late_across_midnight FROM ("
+    "  SELECT *, max(\"timestamp\") OVER (PARTITION BY partition ORDER BY \"offset\" "
+    "  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM txn_messages) "
+    "WHERE prior > \"timestamp\"")
+REPLAYED_MESSAGE_REPORT_SQL = (
+    "SELECT arg_min(partition, struct_pack(p := partition, o := \"offset\")) AS first_partition, "
+    "arg_min(\"offset\", struct_pack(p := partition, o := \"offset\")) AS first_offset, count(*) AS copies, "
+    "min(" + _DAY_SQL.format(ts='"timestamp"') + ") AS first_ingest_date, "
+    "max(" + _DAY_SQL.format(ts='"timestamp"') + ") AS last_ingest_date "
+    "FROM txn_messages WHERE value IS NOT NULL GROUP BY value HAVING count(*) >= 2")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardflow.schemas import WIRE_FIELDS
 from cardflow.session import work_dir
 from cardflow.sources import messages as msg
 from cardflow.sources import source_file
@@ -63,3 +64,33 @@ def source_replay_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = work_dir(spark, "source_replay")
     return replay(spark, _cells(spark, tables_dir), read_table(spark, tables_dir, REPLAY_MARKS),
                   f"{work}/topic", f"{work}/marks", "source_txn_csv")
+
+
+# Reference SQL (DuckDB) for the source-file scan and profile, as test oracles.
+def _typed_cell_sql(name: str, kind: str) -> str:
+    trimmed = f"regexp_replace({name}, '^\\s+|\\s+$', '', 'g')"
+    if kind == "int":
+        return f"CASE WHEN regexp_full_match({trimmed}, '[+-]?[0-9]+') THEN TRY_CAST({trimmed} AS INTEGER) END"
+    if kind == "double":
+        return (f"CASE WHEN regexp_full_match({trimmed}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+                f"THEN TRY_CAST({trimmed} AS DOUBLE) END")
+    return name
+
+
+def _source_sql() -> tuple[str, str]:
+    kinds = [(w, n, t.simpleString()) for w, n, t in WIRE_FIELDS]
+    typed = ", ".join(f"{_typed_cell_sql(n, k)} AS {n}" for _, n, k in kinds)
+    bad = ", ".join(f"CASE WHEN {n} IS NOT NULL AND {_typed_cell_sql(n, k)} IS NULL THEN '{w}' END"
+                    for w, n, k in kinds if k != "string")
+    scan = (f"SELECT row_no, {typed}, list_filter([{bad}], lambda x: x IS NOT NULL) AS bad_fields "
+            "FROM source_txn_csv")
+    profile = " UNION ALL ".join(
+        f"SELECT '{w}' AS column_name, CAST({i} AS INTEGER) AS position, count(*) AS cells, "
+        f"count(*) FILTER (WHERE {n} IS NULL) AS nulls, "
+        f"count(*) FILTER (WHERE {n} IS NOT NULL AND {_typed_cell_sql(n, k)} IS NULL) AS bad, "
+        f"count(DISTINCT {n}) AS distinct_values FROM source_txn_csv"
+        for i, (w, n, k) in enumerate(kinds, start=1))
+    return scan, profile
+
+
+SCAN_TRANSACTIONS_CSV_SQL, SOURCE_COLUMN_PROFILE_SQL = _source_sql()

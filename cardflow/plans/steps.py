@@ -128,3 +128,47 @@ def rate_coverage_report(spark: SparkSession, tables_dir: str,
     """Per day of the span: documents, usable documents, distinct rates and the rate source."""
     return rate_source.rate_coverage(read_table(spark, tables_dir, RATE_DOCS),
                                      settings.first_day, settings.last_day)
+
+
+# Reference SQL (DuckDB) for the rule-level jobs above, as test oracles.
+_KEYS_SQL = "src_partition, src_offset"
+DECODE_PAYLOAD_SQL = (
+    "SELECT partition AS src_partition, \"offset\" AS src_offset, "
+    "coalesce(try(decode(value)) IS NOT NULL, false) AS valid_utf8, try(decode(value)) AS json_value "
+    "FROM txn_messages")
+PARSE_JSON_SQL = inputs.with_cleanup(
+    f"SELECT {_KEYS_SQL}, malformed, reason, user_id, card, year, month, day, time, amount, use_chip, "
+    "merchant_name, merchant_city, merchant_state, zip, mcc, errors, is_fraud FROM parsed")
+FILTER_NON_FRAUD_SQL = inputs.with_cleanup(
+    f"SELECT {_KEYS_SQL}, is_fraud FROM parsed WHERE NOT malformed AND is_fraud = 'No'")
+_NAN_TEXTS_SQL = "'NaN', '\"NaN\"', '\\NaN\"\"', '\\NaN\\\"\"'"
+SCRUB_NAN_SQL = inputs.with_cleanup(
+    f"SELECT {_KEYS_SQL}, CASE WHEN merchant_state IN ({_NAN_TEXTS_SQL}) THEN NULL ELSE merchant_state END "
+    f"AS merchant_state, CASE WHEN errors IN ({_NAN_TEXTS_SQL}) THEN NULL ELSE errors END AS errors "
+    "FROM parsed WHERE NOT malformed")
+FILL_DEFAULTS_SQL = inputs.with_cleanup(f"SELECT {_KEYS_SQL}, merchant_state, zip_code, errors FROM cleaned")
+PARSE_USD_SQL = inputs.with_cleanup(f"SELECT {_KEYS_SQL}, amount, amount_usd FROM cleaned")
+CONVERT_TO_VND_SQL = inputs.with_cleanup(
+    f"SELECT {_KEYS_SQL}, ingest_date, rate, amount_usd, amount_vnd FROM cleaned")
+FORMAT_DATE_SQL = inputs.with_cleanup(
+    f"SELECT {_KEYS_SQL}, txn_date, strftime(txn_date, '%d/%m/%Y') AS date_text, "
+    "CASE WHEN month BETWEEN 1 AND 9 THEN '0' || month ELSE CAST(month AS VARCHAR) END AS month_text, "
+    "CASE WHEN day BETWEEN 1 AND 9 THEN '0' || day ELSE CAST(day AS VARCHAR) END AS day_text FROM cleaned")
+NORMALIZE_TIME_SQL = inputs.with_cleanup(f"SELECT {_KEYS_SQL}, raw_time AS time, txn_time FROM cleaned")
+PARTITION_BY_INGEST_DAY_SQL = (
+    "SELECT partition AS src_partition, \"offset\" AS src_offset, d AS ingest_date, "
+    "'transactions_' || strftime(d, '%d%m%Y') AS folder FROM ("
+    "  SELECT *, DATE '1970-01-01' + CAST(floor(epoch_us(\"timestamp\") / 86400000000) AS INTEGER) AS d "
+    "  FROM txn_messages)")
+ATTACH_RATE_SQL = inputs.with_cleanup(f"SELECT {_KEYS_SQL}, ingest_date, rate, rate_source FROM checked")
+VALIDATE_ROWS_SQL = inputs.with_cleanup(f"SELECT {_KEYS_SQL}, len(reasons) = 0 AS accepted, reasons FROM checked")
+EXTRACT_RATES_SQL = inputs.with_cleanup(
+    "SELECT rate_date, fetched_at, vnd, vnd IS NOT NULL AS usable FROM rate_values")
+RATE_TABLE_REFRESH_SQL = inputs.with_cleanup("SELECT rate_date, rate, source FROM daily_rates")
+RATE_COVERAGE_REPORT_SQL = inputs.with_cleanup(
+    "SELECT s.rate_date, coalesce(c.documents, 0) AS documents, coalesce(c.usable, 0) AS usable, "
+    "coalesce(c.distinct_rates, 0) AS distinct_rates, "
+    "CASE WHEN coalesce(c.usable, 0) > 0 THEN 'document' ELSE 'fallback' END AS rate_source "
+    "FROM span s LEFT JOIN ("
+    "  SELECT rate_date, count(*) AS documents, count(vnd) AS usable, count(DISTINCT vnd) AS distinct_rates "
+    "  FROM rate_values GROUP BY rate_date) c USING (rate_date)")
