@@ -4,7 +4,9 @@ A topic partition can hold billions of messages, and one user or one day can hol
 of all rows, so no operator here puts a whole partition, user or day into one window task.
 Each splits its ordered key range into fixed-size blocks, computes a small per-block summary,
 combines the summaries with a window over the (small) block table, and finishes inside each
-block with a window whose partition is at most one block.
+block with a window whose partition is at most one block. The rows are shuffled once, by
+block; the join to the block summaries uses that same partitioning, so it adds no shuffle of
+the rows.
 """
 
 from __future__ import annotations
@@ -12,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardflow.operators.joins import lookup_join
 
 # Consecutive offsets per block: bounds the rows one window task sorts.
 DEFAULT_BLOCK = 1 << 18
@@ -32,7 +33,7 @@ def late_rows(df: DataFrame, group: str, order: str, ts: str, block: int = DEFAU
     before = Window.partitionBy(group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_block.select(group, "_block", F.max("_block_max").over(before).alias("_carry"))
     within = Window.partitionBy(group, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    scanned = (lookup_join(rows, carried, [group, "_block"], "left")
+    scanned = (rows.join(carried, [group, "_block"], "left")
                .withColumn("_inner", F.max(ts).over(within)))
     prior = F.greatest(F.col("_carry"), F.col("_inner"))
     return (scanned.withColumn("prior_max", prior)
@@ -60,7 +61,7 @@ def missing_runs(df: DataFrame, group: str, order: str, block: int = DEFAULT_BLO
     return inner.unionByName(outer)
 
 
-def dense_numbering(df: DataFrame, order_cols: list[str], start: int = 1, block_col: str | None = None,
+def dense_numbering(df: DataFrame, order_cols: list[str], start: int = 1,
                     block: int = DEFAULT_BLOCK, name: str = "row_number") -> DataFrame:
     """Number rows densely from ``start`` in ``order_cols`` order, without a global sort task.
 
@@ -77,7 +78,7 @@ def dense_numbering(df: DataFrame, order_cols: list[str], start: int = 1, block_
     bases = counts.select(*keys, (F.coalesce(F.sum("_n").over(running), F.lit(0))
                                   + F.lit(start)).alias("_base"))
     within = Window.partitionBy(*keys).orderBy(position)
-    numbered = lookup_join(rows, bases, keys, "inner")
+    numbered = rows.join(bases, keys, "inner")
     return (numbered
             .withColumn(name, (F.col("_base") + F.row_number().over(within) - 1).cast("bigint"))
             .drop("_block", "_base"))

@@ -84,10 +84,9 @@ def malformed_message_quarantine(spark: SparkSession, tables_dir: str,
                                  settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Set aside every message that does not parse, with reason and bytes; the quarantine read back."""
     work = work_dir(spark, "quarantine")
-    write_quarantine(cleanup.quarantine(inputs.messages(spark, tables_dir), settings.zone),
-                     f"{work}/quarantine", mode="overwrite")
-    return (spark.read.parquet(f"{work}/quarantine")
-            .select("src_partition", "src_offset", "ingest_date", "reason", "value"))
+    rows = cleanup.quarantine(inputs.messages(spark, tables_dir), settings.zone)
+    write_quarantine(rows, f"{work}/quarantine", mode="overwrite")
+    return spark.read.schema(rows.schema).parquet(f"{work}/quarantine").select(*rows.columns)
 
 
 # Reference SQL (DuckDB) for the jobs above, as test oracles.

@@ -51,7 +51,7 @@ def replay(spark: SparkSession, cells: DataFrame, marks: DataFrame, topic_path:
     pending = cells.filter(F.col("row_no") > F.lit(source_file.bookmark(marks)))
     encoded = source_file.encode(source_file.scan(pending))
     encoded.write.mode("overwrite").parquet(f"{topic_path}_staged")
-    sent = spark.read.parquet(f"{topic_path}_staged")
+    sent = spark.read.schema(encoded.schema).parquet(f"{topic_path}_staged")
     publish(sent, topic_path)
     new_mark = sent.agg(F.max("row_no").alias("last_row")).filter(F.col("last_row").isNotNull())
     (new_mark.select(F.current_timestamp().alias("saved_at"), F.lit(source_name).alias("source_name"),

@@ -23,8 +23,10 @@ def read_warehouse(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _sorted_layout(df: DataFrame) -> DataFrame:
-    # Cluster each day's rows into few files, sorted for statistics-based skipping.
-    return conform(df).repartition("ingest_date").sortWithinPartitions("ingest_date", "txn_date", "user_id")
+    # Range partitioning keeps each file to a narrow (txn_date, user_id) span inside one day, so
+    # file and row-group statistics skip well, and it splits a large day over many tasks.
+    return (conform(df).repartitionByRange("ingest_date", "txn_date", "user_id")
+            .sortWithinPartitions("ingest_date", "txn_date", "user_id"))
 
 
 def write_warehouse(df: DataFrame, path: str, mode: str = "append") -> None:

@@ -94,14 +94,15 @@ def start_warehouse_stream(messages: DataFrame, rates: DataFrame, table_path: st
         spark = batch.sparkSession
         staged = f"{rejected_path}_batches/batch={batch_id}"
         batch.write.mode("overwrite").parquet(staged)
-        rows = spark.read.parquet(staged)
+        rows = spark.read.schema(batch.schema).parquet(staged)
         (rows.filter(~F.col("accepted")).drop("accepted").withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(rejected_path))
         current = wh.read_warehouse(spark, table_path)
-        new = loading.exclude_loaded(rows.filter("accepted").drop("accepted", "reasons"), current)
+        new = loading.exclude_loaded(rows.filter("accepted").drop("accepted", "reasons"), current, narrow=True)
         numbered = loading.with_identity(new, loading.max_identity(current))
-        wh.write_warehouse(numbered, table_path, "append")
+        numbered.write.mode("overwrite").parquet(f"{staged}_numbered")
+        wh.write_warehouse(spark.read.schema(numbered.schema).parquet(f"{staged}_numbered"), table_path, "append")
 
     writer = checked.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
