@@ -18,10 +18,15 @@ _DAY_MONTH_YEAR = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 
 def make_txn_date(year: Column, month: Column, day: Column) -> Column:
-    """The calendar date of year, month and day; null when any is null or the date does not exist."""
-    in_range = (year.between(1, 9999) & month.between(1, 12) & day.between(1, 31))
-    text = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.when(in_range, F.try_to_date(text, "yyyy-MM-dd"))
+    """The calendar date of year, month and day; null when any is null or the date does not exist.
+
+    The day is checked against the month's length (leap years included) before the date is
+    built, so the construction never fails and needs no text formatting.
+    """
+    month_ok = year.between(1, 9999) & month.between(1, 12)
+    month_length = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    valid = F.when(month_ok, day.between(1, 31) & (day <= month_length))
+    return F.when(valid, F.make_date(year, month, day))
 
 
 def pad_below_ten(c: Column) -> Column:

@@ -13,7 +13,7 @@ def parse_usd(amount: Column) -> Column:
 
     '$1,234.50' is 1234.50; '$-77.00' and '-$77.00' are -77.00; '$abc' and null are null.
     """
-    return strict_decimal(F.regexp_replace(amount, r"[$,]", ""), 12, 2)
+    return strict_decimal(F.translate(amount, "$,", ""), 12, 2)
 
 
 def convert_to_vnd(amount: Column, amount_usd: Column, rate: Column) -> Column:

@@ -15,9 +15,14 @@ _INT_PATTERN = r"^[+-]?[0-9]+\z"
 _DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
+# White-space characters removed around numbers: space, tab, line feed, vertical tab,
+# form feed and carriage return.
+_WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def strip_ws(c: Column) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(c, r"^\s+|\s+\z", "")
+    return F.btrim(c, F.lit(_WHITE_SPACE))
 
 
 def strict_int(c: Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.functions import calendar, cleaning, jsonwire, money
+from cardflow.operators.computed import computed_once
 from cardflow.operators.joins import lookup_join
 from cardflow.schemas import FALLBACK_RATE, FIELD_NAMES, LANDING_COLUMNS, RATE_TYPE
 
@@ -74,10 +75,11 @@ def normalised(parsed: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> Dat
     """Apply the field rules to well-formed, rate-attached rows.
 
     Output columns: the landing columns, rate and rate_source, then the ``keep`` columns.
+    The rules' results are computed once, so validation filters do not repeat them.
     """
     amount = F.col("amount")
     amount_usd = money.parse_usd(amount)
-    return parsed.select(
+    return computed_once(parsed.select(
         "user_id", "card", "year", "month", "day",
         calendar.make_txn_date(F.col("year"), F.col("month"), F.col("day")).alias("txn_date"),
         calendar.normalize_time(F.col("time")).alias("txn_time"),
@@ -90,7 +92,7 @@ def normalised(parsed: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> Dat
         "mcc",
         cleaning.default_errors(cleaning.scrub_nan(F.col("errors"))).alias("errors"),
         "is_fraud",
-        *_LINEAGE, "rate", "rate_source", *keep)
+        *_LINEAGE, "rate", "rate_source", *keep))
 
 
 def well_formed_transactions(messages: DataFrame, rates: DataFrame, zone: str = "UTC",
