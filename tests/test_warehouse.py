@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardflow.config import RunSettings
-from cardflow.operators import loading
+from cardflow.operators import loading, validate
 from cardflow.operators.ordered import dense_numbering
 from cardflow.plans import inputs, loads
 from cardflow.plans import warehouse as jobs
@@ -85,10 +85,12 @@ def test_load_twice_is_one_load(spark, tables):
     table = f"{work}/warehouse"
     wh.write_warehouse(spark.read.parquet(os.path.join(tables, "warehouse_txn.parquet")), table, "overwrite")
     before = wh.read_warehouse(spark, table).count()
-    candidates = inputs.accepted_transactions(spark, tables, SETTINGS)
-    added = jobs.load_warehouse(spark, candidates, table, f"{work}/s1")
+    checked = validate.validate_rows(inputs.clean_transactions(spark, tables, SETTINGS))
+    added = jobs.load_warehouse(spark, checked, table, f"{work}/s1", f"{work}/rejected")
     once = sorted(tuple(r) for r in wh.read_warehouse(spark, table).collect())
-    assert jobs.load_warehouse(spark, candidates, table, f"{work}/s2") == 0
+    assert jobs.load_warehouse(spark, checked, table, f"{work}/s2", f"{work}/rejected") == 0
+    refused = spark.read.parquet(f"{work}/rejected")
+    assert refused.count() == checked.filter("NOT accepted").count()
     twice = sorted(tuple(r) for r in wh.read_warehouse(spark, table).collect())
     assert once == twice and len(once) == before + added
     ids = [r[0] for r in once]
