@@ -7,10 +7,12 @@ accept; a message repeated at another offset counts again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardflow.config import DEFAULT_SETTINGS, RunSettings
 from cardflow.operators import cleanup, reports, validate
 from cardflow.plans import inputs
+from cardflow.session import work_dir
 from cardflow.sources.tables import WAREHOUSE_TXN, read_table
 
 
@@ -87,8 +89,20 @@ def fraud_share_daily(spark: SparkSession, tables_dir: str,
 
 def run_audit(spark: SparkSession, tables_dir: str,
               settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Per ingest day: received, malformed, filtered, rejected, accepted and accepted_fallback."""
-    return reports.audit_counts(inputs.message_outcomes(spark, tables_dir, settings))
+    """Per ingest day: received, malformed, filtered, rejected, accepted and accepted_fallback.
+
+    The run writes its audit rows, then one status row; a failing stage raises before the
+    status is written, so no failed run is ever recorded as a success.
+    """
+    work = work_dir(spark, "run_audit")
+    audit = reports.audit_counts(inputs.message_outcomes(spark, tables_dir, settings))
+    audit.write.mode("overwrite").parquet(f"{work}/audit")
+    written = spark.read.schema(audit.schema).parquet(f"{work}/audit")
+    status = written.agg(F.count(F.lit(1)).alias("days"), F.sum("received").alias("received"),
+                         F.sum("accepted").alias("accepted"))
+    (status.select(F.current_timestamp().alias("finished_at"), F.lit("success").alias("status"), "*")
+     .write.mode("append").parquet(f"{work}/status"))
+    return written
 
 
 def reject_reason_counts(spark: SparkSession, tables_dir: str,

@@ -14,6 +14,7 @@ from cardflow.functions import calendar, cleaning, jsonwire, money
 from cardflow.operators import cleanup, validate
 from cardflow.plans import inputs
 from cardflow.schemas import FIELD_NAMES
+from cardflow.session import work_dir
 from cardflow.sources import rates as rate_source
 from cardflow.sources.tables import RATE_DOCS, read_table
 
@@ -108,9 +109,18 @@ def attach_rate(spark: SparkSession, tables_dir: str, settings: RunSettings = DE
 
 
 def validate_rows(spark: SparkSession, tables_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Each landing row's acceptance and every reason for a refusal."""
+    """Each landing row's acceptance and every reason for a refusal.
+
+    The validated rows are written once; the refused ones, with their reasons, go to a side
+    table partitioned by ingest_date next to them.
+    """
+    work = work_dir(spark, "validate_rows")
     checked = validate.validate_rows(inputs.clean_transactions(spark, tables_dir, settings))
-    return checked.select(*_KEY, "accepted", "reasons")
+    checked.write.mode("overwrite").parquet(f"{work}/checked")
+    staged = spark.read.schema(checked.schema).parquet(f"{work}/checked")
+    (staged.filter(~F.col("accepted")).drop("accepted")
+     .write.mode("overwrite").partitionBy("ingest_date").parquet(f"{work}/refused"))
+    return staged.select(*_KEY, "accepted", "reasons")
 
 
 def extract_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
