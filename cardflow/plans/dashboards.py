@@ -111,7 +111,7 @@ def reject_reason_counts(spark: SparkSession, tables_dir: str,
     return reports.reject_reasons(refused)
 
 
-# Reference SQL (DuckDB) for the reports above, as test oracles.
+# Oracle SQL (DuckDB) for the reports above, as test oracles.
 def _spend_sql(source: str, keys: str) -> str:
     return (f"SELECT {keys}, count(*) AS txn_count, CAST(sum(amount_usd) AS DECIMAL(22,2)) AS total_usd, "
             f"CAST(sum(amount_vnd) AS DECIMAL(30,2)) AS total_vnd FROM {source} GROUP BY {keys}")

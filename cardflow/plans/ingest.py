@@ -89,7 +89,7 @@ def malformed_message_quarantine(spark: SparkSession, tables_dir: str,
     return spark.read.schema(rows.schema).parquet(f"{work}/quarantine").select(*rows.columns)
 
 
-# Reference SQL (DuckDB) for the jobs above, as test oracles.
+# Oracle SQL (DuckDB) for the jobs above, as test oracles.
 LANDING_COLUMNS_SQL = ", ".join(LANDING_COLUMNS)
 INGEST_BATCH_BACKFILL_SQL = inputs.with_cleanup(f"SELECT {LANDING_COLUMNS_SQL} FROM checked")
 MALFORMED_MESSAGE_QUARANTINE_SQL = inputs.with_cleanup(

@@ -75,7 +75,7 @@ def _outcome() -> F.Column:
             .otherwise(F.lit("accepted")))
 
 
-# Reference SQL (DuckDB dialect, views named after the tables) stating the same rules as the
+# Oracle SQL (DuckDB dialect, views named after the tables) stating the same rules as the
 # functions above, as a test oracle. CLEANUP_CTES defines: daily_rates (rate_date, rate, source),
 # parsed (every message with reason and typed fields), cleaned (well-formed messages, normalised,
 # fraud included), checked (cleaned rows whose flag is 'No', with reasons and accepted),
@@ -207,5 +207,5 @@ CLEANUP_CTES = _cleanup_ctes(DEFAULT_SETTINGS.first_day.isoformat(), DEFAULT_SET
 
 
 def with_cleanup(body: str) -> str:
-    """A complete reference query: the clean-up CTEs followed by ``body``."""
+    """A complete oracle query: the clean-up CTEs followed by ``body``."""
     return f"WITH {CLEANUP_CTES.strip()}\n{body}"

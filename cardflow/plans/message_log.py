@@ -67,7 +67,7 @@ def late_message_report(spark: SparkSession, tables_dir: str,
     return late_messages(inputs.messages(spark, tables_dir), settings.zone)
 
 
-# Reference SQL (DuckDB) for the reports above, as test oracles.
+# Oracle SQL (DuckDB) for the reports above, as test oracles.
 _DAY_SQL = "DATE '1970-01-01' + CAST(floor(epoch_us({ts}) / 86400000000) AS INTEGER)"
 TOPIC_OFFSET_GAPS_SQL = (
     "SELECT partition, prev + 1 AS gap_start, \"offset\" - 1 AS gap_end, \"offset\" - prev - 1 AS missing FROM ("

@@ -66,7 +66,7 @@ def source_replay_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
                   f"{work}/topic", f"{work}/marks", "source_txn_csv")
 
 
-# Reference SQL (DuckDB) for the source-file scan and profile, as test oracles.
+# Oracle SQL (DuckDB) for the source-file scan and profile, as test oracles.
 def _typed_cell_sql(name: str, kind: str) -> str:
     trimmed = f"regexp_replace({name}, '^\\s+|\\s+$', '', 'g')"
     if kind == "int":

@@ -140,7 +140,7 @@ def rate_coverage_report(spark: SparkSession, tables_dir: str,
                                      settings.first_day, settings.last_day)
 
 
-# Reference SQL (DuckDB) for the rule-level jobs above, as test oracles.
+# Oracle SQL (DuckDB) for the rule-level jobs above, as test oracles.
 _KEYS_SQL = "src_partition, src_offset"
 DECODE_PAYLOAD_SQL = (
     "SELECT partition AS src_partition, \"offset\" AS src_offset, "

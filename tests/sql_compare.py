@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over the same Parquet tables and compare with a Spark result."""
+"""Run oracle SQL in DuckDB over the same Parquet tables and compare with a Spark result."""
 
 from __future__ import annotations
 
