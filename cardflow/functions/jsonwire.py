@@ -35,6 +35,10 @@ _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIE
 _TEXT_KEYS = "|".join(re.escape(w) for w, _, t in WIRE_FIELDS if isinstance(t, T.StringType))
 # A bare NaN token as the value of one of the text keys.
 _BARE_NAN_IN_TEXT_FIELD = r'("(?:' + _TEXT_KEYS + r')"\s*:\s*)NaN(?=\s*[,}])'
+# A boolean, object or array as the value of one of the text keys.
+_NON_TEXT_IN_TEXT_FIELD = r'"(?:' + _TEXT_KEYS + r')"\s*:\s*(?:true|false|\{|\[)'
+# A JSON string as the value of the zip key.
+_STRING_IN_ZIP = r'"Zip"\s*:\s*"'
 
 REASON_ENCODING = "encoding"
 REASON_SYNTAX = "syntax"
@@ -61,18 +65,41 @@ def typed_parse(prepared: Column) -> Column:
     return F.from_json(prepared, _TYPED_SCHEMA, _PARSE_OPTIONS)
 
 
+def _lenient_type(text: Column, typed: Column) -> Column:
+    """True when Spark's parser accepted a value the wire format does not allow: a boolean,
+    object or array in a text field, or a JSON string in the zip field.
+
+    Those values reach the typed row as 'true', 'false', '{...}' or '[...]' texts, or as a
+    non-finite zip, so the regex over the raw text runs only for rows showing such a value.
+    """
+    texts = [typed.getField(w) for w, _, t in WIRE_FIELDS if isinstance(t, T.StringType)]
+    suspicious = F.lit(False)
+    for v in texts:
+        suspicious = suspicious | F.coalesce(v.isin("true", "false") | v.startswith("{") | v.startswith("["),
+                                             F.lit(False))
+    zip_value = typed.getField("Zip")
+    odd_zip = F.coalesce(F.isnan(zip_value) | (F.abs(zip_value) == F.lit(float("inf"))), F.lit(False))
+    return (F.when(suspicious, text.rlike(_NON_TEXT_IN_TEXT_FIELD)).otherwise(F.lit(False))
+            | F.when(odd_zip, text.rlike(_STRING_IN_ZIP)).otherwise(F.lit(False)))
+
+
 def malformed_reason(text: Column, prepared: Column, typed: Column) -> Column:
     """Null for a well-formed message, else 'encoding', 'syntax' or 'type'.
 
-    '{}' and the literal 'null' are well formed. The all-text parse that tells syntax from
-    type errors sits inside the CASE branch, so it runs only for flagged rows.
+    '{}' and the literal 'null' are well formed; text after the closing brace is a syntax
+    error. The all-text parse that tells syntax from type errors sits inside the CASE
+    branch, so it runs only for flagged rows.
     """
     as_text = F.from_json(prepared, _TEXT_SCHEMA, _PARSE_OPTIONS)
     null_document = F.trim(text) == F.lit("null")
     corrupt = typed.isNull() | typed.getField(CORRUPT_FIELD).isNotNull()
+    trailing = ~F.btrim(text, F.lit(" \t\n\r")).endswith("}")
     return (
         F.when(text.isNull(), F.lit(REASON_ENCODING))
-        .when(null_document | ~corrupt, F.lit(None).cast("string"))
+        .when(null_document, F.lit(None).cast("string"))
+        .when(~corrupt & trailing, F.lit(REASON_SYNTAX))
+        .when(~corrupt & _lenient_type(text, typed), F.lit(REASON_TYPE))
+        .when(~corrupt, F.lit(None).cast("string"))
         .when(as_text.isNull() | as_text.getField(CORRUPT_FIELD).isNotNull(), F.lit(REASON_SYNTAX))
         .otherwise(F.lit(REASON_TYPE)))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import os
 
 import pytest
@@ -93,3 +94,27 @@ def test_fraud_rows_never_land(spark, case):
     tables, _ = case
     rows = inputs.clean_transactions(spark, tables, SETTINGS)
     assert rows.filter(F.col("is_fraud") != "No").count() == 0
+
+
+# Made-up payloads covering each way a message can be malformed, or only look malformed.
+EDGE_DOCUMENTS = [
+    b'{"User": 1, "Time": true}', b'{"User": 1, "Time": "true"}', b'{"Merchant Name": {"a": 1}}',
+    b'{"Errors?": [1]}', b'{"Zip": "NaN"}', b'{"Zip": NaN}', b'{"User": 1} trailing', b' {"User": 1} \n',
+    b'{"Merchant State": NaN, "Errors?": "\\\\NaN\\"\\""}', b'null', b'{}', b'{"Time": "{x"}', b'{"User": "7"}',
+    b'{"MCC": 5411.0}', b'{"User": 99999999999}', b'{"User": 1, "Card": 3', b'plain text', b'[1, 2]',
+    b'{"Merchant Name": 3505782631026713625, "Amount": "$1,234.50"}', b'\xff\xfe{"User": 1}', None,
+    b'{"Card": -5, "MCC": null, "Is Fraud?": "No "}',
+]
+
+
+def test_edge_documents(spark):
+    rows = [(0, i, d, dt.datetime(2026, 3, 1)) for i, d in enumerate(EDGE_DOCUMENTS)]
+    df = spark.createDataFrame(rows, "partition int, offset bigint, value binary, timestamp timestamp")
+    got = {r.src_offset: r for r in cleanup.parsed_messages(df).collect()}
+    for i, doc in enumerate(EDGE_DOCUMENTS):
+        reason, fields = model.parse(doc)
+        assert got[i].reason == reason, (doc, got[i].reason, reason)
+        if fields is not None:
+            for name, value in fields.items():
+                g = got[i][name]
+                assert g == value or (g != g and value != value), (doc, name, g, value)
