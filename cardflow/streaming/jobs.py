@@ -22,10 +22,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from cardflow.functions import calendar
 from cardflow.operators import cleanup, loading, validate
-from cardflow.schemas import LANDING_COLUMNS
+from cardflow.schemas import LANDED_CSV_HEADER, LANDING_COLUMNS
 from cardflow.sources import warehouse as wh
 
 
@@ -43,6 +45,37 @@ def start_landing(messages: DataFrame, rates: DataFrame, landing_path: str, chec
     return _trigger(writer, trigger).start()
 
 
+def landed_csv_columns(rows: DataFrame) -> DataFrame:
+    """Landing rows in the landed CSV layout: the 15 wire fields (month and day padded, time
+    HH:mm:ss, amount as received, defaults filled), then Amount_VND and Date (dd/MM/yyyy)."""
+    c = F.col
+    return rows.select(
+        c("user_id").alias("User"), c("card").alias("Card"), c("year").alias("Year"),
+        calendar.pad_below_ten(c("month")).alias("Month"), calendar.pad_below_ten(c("day")).alias("Day"),
+        c("txn_time").alias("Time"), c("amount").alias("Amount"), c("use_chip").alias("Use Chip"),
+        c("merchant_name").alias("Merchant Name"), c("merchant_city").alias("Merchant City"),
+        c("merchant_state").alias("Merchant State"), c("zip_code").alias("Zip"), c("mcc").alias("MCC"),
+        c("errors").alias("Errors?"), c("is_fraud").alias("Is Fraud?"),
+        c("amount_vnd").alias("Amount_VND"), calendar.date_text(c("txn_date")).alias("Date"),
+        "ingest_date")
+
+
+def start_csv_landing(messages: DataFrame, rates: DataFrame, landing_path: str, checkpoint: str,
+                      zone: str = "UTC", files_per_trigger: int = 2, trigger: dict | None = None) -> StreamingQuery:
+    """Append each trigger's cleaned rows as headered CSV parts, one folder per ingest day.
+
+    This is the landing area the daily warehouse sync reads. The file sink commits each
+    trigger's files exactly once; quoted fields escape quotes with a backslash, an empty
+    text is written as "" and a missing value as an empty field.
+    """
+    rows = landed_csv_columns(cleanup.clean_transactions(messages, rates, zone))
+    writer = (rows.repartition(files_per_trigger).writeStream.format("csv")
+              .option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+              .option("ignoreTrailingWhiteSpace", "false").outputMode("append").partitionBy("ingest_date")
+              .option("checkpointLocation", checkpoint).option("path", landing_path))
+    return _trigger(writer, trigger).start()
+
+
 def start_quarantine(messages: DataFrame, quarantine_path: str, checkpoint: str, zone: str = "UTC",
                      trigger: dict | None = None) -> StreamingQuery:
     """Append each trigger's unparseable messages, with reasons and bytes, to the quarantine."""
@@ -117,3 +150,12 @@ def run_to_end(start: Callable[[], StreamingQuery]) -> None:
         query.stop()
     if query.exception():
         raise query.exception()
+
+
+def read_csv_landing(spark: SparkSession, landing_path: str) -> DataFrame:
+    """The CSV landing area read back as text, with its ingest_date."""
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in LANDED_CSV_HEADER]
+                          + [T.StructField("ingest_date", T.DateType())])
+    return (spark.read.schema(schema).option("header", "true").option("nullValue", "\\N")
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+            .csv(landing_path))

@@ -155,3 +155,9 @@ def test_list_directory_matches_listing_shape(spark):
     listed = landing.list_directory(spark, work).filter(F.col("path_suffix") == "part-0.csv").collect()
     assert [(r.folder, r.type, r.length) for r in listed] == [
         ("transactions_01032026/transactions_csv", "FILE", 14)]
+
+
+def test_union_parts_equals_scan(spark, tables):
+    scanned = landing_jobs.scan_landed_files(spark, tables).filter(~F.col("malformed")).drop("malformed", "line")
+    unioned = landing_jobs.union_parts(spark, tables)
+    assert sorted(map(tuple, unioned.collect()), key=repr) == sorted(map(tuple, scanned.collect()), key=repr)
