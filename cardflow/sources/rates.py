@@ -55,21 +55,21 @@ def date_span(first_day: dt.date, last_day: dt.date) -> F.Column:
 def rate_table(rate_docs: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
     """One rate per date for the span and for every other date that has a response.
 
-    Columns: rate_date, rate decimal(14,6), source ('document' or 'fallback').
+    Columns: rate_date, rate decimal(14,6), source ('document' or 'fallback'). The span's
+    dates and the responses are aggregated together in one grouping: the latest usable
+    response of a date (ties: the larger rate) wins, and dates without one take the fallback.
     """
     spark = rate_docs.sparkSession
-    rates = extract_rates(rate_docs)
-    best = (rates.filter("usable")
-            .groupBy("rate_date")
-            .agg(F.max(F.struct("fetched_at", "vnd")).getField("vnd").alias("rate")))
-    span = spark.range(1).select(F.explode(date_span(first_day, last_day)).alias("rate_date"))
-    dates = span.unionByName(rates.select("rate_date")).distinct()
-    return (dates.join(best, "rate_date", "left")
-            .select(
-                "rate_date",
-                F.coalesce(F.col("rate"), F.lit(FALLBACK_RATE).cast(RATE_TYPE)).alias("rate"),
-                F.when(F.col("rate").isNotNull(), F.lit("document")).otherwise(F.lit("fallback"))
-                .alias("source")))
+    responses = extract_rates(rate_docs).select(
+        "rate_date", F.when(F.col("usable"), F.struct("fetched_at", "vnd")).alias("_doc"))
+    span = spark.range(1).select(F.explode(date_span(first_day, last_day)).alias("rate_date"),
+                                 F.lit(None).cast(responses.schema["_doc"].dataType).alias("_doc"))
+    best = (span.unionByName(responses).groupBy("rate_date")
+            .agg(F.max("_doc").getField("vnd").alias("_rate")))
+    return best.select(
+        "rate_date",
+        F.coalesce(F.col("_rate"), F.lit(FALLBACK_RATE).cast(RATE_TYPE)).alias("rate"),
+        F.when(F.col("_rate").isNotNull(), F.lit("document")).otherwise(F.lit("fallback")).alias("source"))
 
 
 def rate_table_bound(rate_docs: DataFrame, first_day: dt.date, last_day: dt.date) -> int:
