@@ -37,11 +37,6 @@ def strict_double(c: Column) -> Column:
     return F.when(s.rlike(_DECIMAL_PATTERN), s.try_cast("double"))
 
 
-def lenient_double(c: Column) -> Column:
-    """Any text Spark reads as a double (plain, exponent, NaN); else null."""
-    return strip_ws(c).try_cast("double")
-
-
 def strict_decimal(c: Column, precision: int, scale: int) -> Column:
     """A plain decimal number with at most ``scale`` fraction digits that fits; else null."""
     s = strip_ws(c)

@@ -95,13 +95,6 @@ def normalised(parsed: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> Dat
         *_LINEAGE, "rate", "rate_source", *keep))
 
 
-def well_formed_transactions(messages: DataFrame, rates: DataFrame, zone: str = "UTC",
-                             rate_rows: int | None = None) -> DataFrame:
-    """Every message that parses, fraud included, normalised and converted."""
-    parsed = parsed_messages(messages, zone).filter(~F.col("malformed"))
-    return normalised(attach_rate(parsed.select(*FIELD_NAMES, *_LINEAGE), rates, rate_rows))
-
-
 def clean_transactions(messages: DataFrame, rates: DataFrame, zone: str = "UTC",
                        with_rate: bool = False, rate_rows: int | None = None) -> DataFrame:
     """The landing rows: messages that parse and whose fraud flag is exactly 'No'.
