@@ -22,7 +22,7 @@ def read_warehouse(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(WAREHOUSE_SCHEMA).parquet(path).select(*WAREHOUSE_COLUMNS)
 
 
-def _sorted_layout(df: DataFrame) -> DataFrame:
+def sorted_layout(df: DataFrame) -> DataFrame:
     # Range partitioning keeps each file to a narrow (txn_date, user_id) span inside one day, so
     # file and row-group statistics skip well, and it splits a large day over many tasks.
     return (conform(df).repartitionByRange("ingest_date", "txn_date", "user_id")
@@ -31,10 +31,15 @@ def _sorted_layout(df: DataFrame) -> DataFrame:
 
 def write_warehouse(df: DataFrame, path: str, mode: str = "append") -> None:
     """Write rows in the sorted, day-partitioned layout (``append`` or ``overwrite``)."""
-    (_sorted_layout(df).write.mode(mode).partitionBy("ingest_date")
+    (sorted_layout(df).write.mode(mode).partitionBy("ingest_date")
      .option("partitionOverwriteMode", "static").parquet(path))
 
 
+def append_laid_out(df: DataFrame, path: str) -> None:
+    """Append rows that are already in the sorted layout, copying them without a shuffle."""
+    conform(df).write.mode("append").partitionBy("ingest_date").parquet(path)
+
+
 def publish_table(spark: SparkSession, name: str, location: str) -> None:
     """Point catalog name ``name`` at the complete table written at ``location``.
 
