@@ -69,17 +69,15 @@ def _lenient_type(text: Column, typed: Column) -> Column:
     """True when Spark's parser accepted a value the wire format does not allow: a boolean,
     object or array in a text field, or a JSON string in the zip field.
 
-    Those values reach the typed row as 'true', 'false', '{...}' or '[...]' texts, or as a
-    non-finite zip, so the regex over the raw text runs only for rows showing such a value.
+    Plain substring searches on the raw text (for 'true', 'false', an inner '{' or a '[') and
+    a non-finite zip pick the few rows that could hold such a value; only those are matched
+    against the exact pattern.
     """
-    texts = [typed.getField(w) for w, _, t in WIRE_FIELDS if isinstance(t, T.StringType)]
-    suspicious = F.lit(False)
-    for v in texts:
-        suspicious = suspicious | F.coalesce(v.isin("true", "false") | v.startswith("{") | v.startswith("["),
-                                             F.lit(False))
+    inner = F.substring(text, 2, 1 << 30)
+    maybe_text = text.contains("true") | text.contains("false") | inner.contains("{") | text.contains("[")
     zip_value = typed.getField("Zip")
     odd_zip = F.coalesce(F.isnan(zip_value) | (F.abs(zip_value) == F.lit(float("inf"))), F.lit(False))
-    return (F.when(suspicious, text.rlike(_NON_TEXT_IN_TEXT_FIELD)).otherwise(F.lit(False))
+    return (F.when(maybe_text, text.rlike(_NON_TEXT_IN_TEXT_FIELD)).otherwise(F.lit(False))
             | F.when(odd_zip, text.rlike(_STRING_IN_ZIP)).otherwise(F.lit(False)))
 
 
@@ -93,7 +91,9 @@ def malformed_reason(text: Column, prepared: Column, typed: Column) -> Column:
     as_text = F.from_json(prepared, _TEXT_SCHEMA, _PARSE_OPTIONS)
     null_document = F.trim(text) == F.lit("null")
     corrupt = typed.isNull() | typed.getField(CORRUPT_FIELD).isNotNull()
-    trailing = ~F.btrim(text, F.lit(" \t\n\r")).endswith("}")
+    # Almost every payload ends with its closing brace; only the others are trimmed and checked.
+    trailing = F.when(F.substring(text, -1, 1) == F.lit("}"), F.lit(False)).otherwise(
+        ~F.btrim(text, F.lit(" \t\n\r")).endswith("}"))
     return (
         F.when(text.isNull(), F.lit(REASON_ENCODING))
         .when(null_document, F.lit(None).cast("string"))
