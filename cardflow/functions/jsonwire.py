@@ -73,8 +73,8 @@ def _lenient_type(text: Column, typed: Column) -> Column:
     a non-finite zip pick the few rows that could hold such a value; only those are matched
     against the exact pattern.
     """
-    inner = F.substring(text, 2, 1 << 30)
-    maybe_text = text.contains("true") | text.contains("false") | inner.contains("{") | text.contains("[")
+    maybe_text = (text.contains("true") | text.contains("false") | (F.locate("{", text, 2) > 0)
+                  | text.contains("["))
     zip_value = typed.getField("Zip")
     odd_zip = F.coalesce(F.isnan(zip_value) | (F.abs(zip_value) == F.lit(float("inf"))), F.lit(False))
     return (F.when(maybe_text, text.rlike(_NON_TEXT_IN_TEXT_FIELD)).otherwise(F.lit(False))
