@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.llm import words
@@ -172,7 +172,7 @@ def _hub_pairs(buckets: DataFrame, turn: int) -> DataFrame:
             .select(F.greatest("doc_id", "h.hub").alias("a"), F.least("doc_id", "h.hub").alias("b")).distinct())
 
 
-def _sizes_allow(a: str, b: str) -> F.Column:
+def _sizes_allow(a: str, b: str) -> Column:
     """Sets whose sizes differ too much cannot meet the bound."""
     return F.least(a, b) * 100 >= F.greatest(a, b) * MIN_PERCENT
 
