@@ -9,7 +9,7 @@ score is the sparse dot product of a text's feature frequencies with the weights
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -107,14 +107,11 @@ def train(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     return weights
 
 
-def _score(weights: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            numbers, bounds = features(batch.column("text"))
-            total = np.concatenate([[0.0], np.cumsum(weights[numbers], dtype=float)])
-            margin = np.diff(total[bounds]) * SCALE / np.maximum(np.diff(bounds), 1) + weights[0]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(1 / (1 + np.exp(-margin)))], names=["doc_id", "score"])
-    return score
+def text_scores(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
+    numbers, bounds = features(texts)
+    total = np.concatenate([[0.0], np.cumsum(weights[numbers], dtype=float)])
+    margin = np.diff(total[bounds]) * SCALE / np.maximum(np.diff(bounds), 1) + weights[0]
+    return 1 / (1 + np.exp(-margin))
 
 
 def score_texts(docs: DataFrame, weights: np.ndarray) -> DataFrame:
@@ -122,8 +119,19 @@ def score_texts(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
     Null and empty texts get the score of a text without features. Other columns are ignored.
     """
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .mapInArrow(_score(weights), "doc_id long, score double"))
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(text_scores(batch.column("text"), weights))],
+                                             names=["doc_id", "score"])
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(score, "doc_id long, score double")
+
+
+def good_texts(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+    """The rows of ``docs`` whose text scores at least one half, with all their columns."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield batch.filter(pa.array(text_scores(batch.column("text"), weights) >= 0.5))
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def held_out() -> Column:

@@ -3,8 +3,9 @@
 Only the suffixes that start at content-selected positions are kept: the minimisers of 16-word
 windows, of which any 50 words in a row hold at least one, the same one wherever they occur.
 Suffixes whose first words occur in several documents are sorted; neighbours from different
-documents are compared and the match is extended right and left, word by word. Matches of at
-least 50 words count. Documents with equal words are handled as one and reported as copies.
+documents are compared and the match is extended right and left, word by word. They are sorted by
+the words that follow and again by the words that precede, because the longest match may lie on
+either side. Matches of at least 50 words count. Documents with equal words are handled as one and reported as copies.
 """
 
 from __future__ import annotations
@@ -147,6 +148,17 @@ def merged_spans(spans: DataFrame) -> DataFrame:
             .select("doc_id", F.explode(F.aggregate("spans", start, add)).alias("s")).select("doc_id", "s.start", "s.end"))
 
 
+def _neighbour_matches(suffixes: DataFrame, words: str) -> DataFrame:
+    """Matches (doc_id, start, end) among suffixes sorted by the words on one side of their anchors."""
+    order, schema = ["key", words, "doc_id", "pos"], f"{SUFFIX}, start int, end int"
+    compared = stage(suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
+                     .mapInArrow(_compare_neighbours, schema), "matches")
+    # Two suffixes per task are left to compare with those of the next task.
+    edges = compared.where("start is null").drop("start", "end").coalesce(1).sortWithinPartitions(*order)
+    across = edges.mapInArrow(_compare_neighbours, schema)
+    return compared.unionByName(across).where("start is not null").select("doc_id", "start", "end")
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Word spans of ``docs`` (doc_id, text) that also occur in another document.
 
@@ -166,19 +178,62 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     shared = hits.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low <> high").select("key")
     wanted = hits.join(shared, "key").groupBy("doc_id").agg(F.collect_set(F.struct("key", "pos")).alias("hits"))
     suffixes = stage(docs.join(wanted, "doc_id").mapInArrow(_suffix_rows, SUFFIX), "suffixes")
-    order = ["key", "right_words", "doc_id", "pos"]
-    compared = stage(suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-                     .mapInArrow(_compare_neighbours, f"{SUFFIX}, start int, end int"), "matches")
-    # Two suffixes per task are left to compare with those of the next task.
-    edges = compared.where("start is null").drop("start", "end").coalesce(1).sortWithinPartitions(*order)
-    found = compared.where("start is not null").unionByName(
-        edges.mapInArrow(_compare_neighbours, f"{SUFFIX}, start int, end int").where("start is not null")).select("doc_id", "start", "end")
+    found = _neighbour_matches(suffixes, "right_words").union(_neighbour_matches(suffixes, "left_words")).distinct()
     whole = (rows.select("doc_id", *same).join(copies.where("first_id <> last_id"), same)
              .select("doc_id", F.lit(0).alias("start"), F.col("n_words").alias("end"), F.col("first_id").alias("copy_of")))
     partly = merged_spans(found).join(whole.select("doc_id").distinct(), "doc_id", "left_anti")
     return partly.withColumn("copy_of", F.lit(None).cast("long")).unionByName(whole.distinct())
 
 
+def _passage_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash and position of every MIN_WORDS words in a row within a text's spans."""
+    for batch in slices(batches):
+        found = _texts(batch)
+        for row, spans in enumerate(batch.column("spans").to_pylist()):
+            passages = window_hashes(found.hash[found.first[row]:found.first[row + 1]], MIN_WORDS).view(np.int64)
+            at = np.concatenate([np.arange(s["start"], s["end"] - MIN_WORDS + 1) for s in spans])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(passages[at]), pa.array(np.full(len(at), batch.column("doc_id")[row].as_py())), pa.array(at, pa.int32())],
+                names=["passage", "doc_id", "start"])
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Remove the words in ``cuts`` from each text, and rows that have no words left by it."""
+    for batch in slices(batches):
+        found, keep, texts = _texts(batch), [], []
+        for row, cuts in enumerate(batch.column("cuts").to_pylist()):
+            text = batch.column("text")[row].as_py()
+            if cuts:
+                a, b = found.first[row], found.first[row + 1]
+                data = text.encode()
+                base = int(text_bytes(batch.column("text").slice(0, row + 1))[1][-1]) - len(data)
+                begins = np.append(found.start[a:b] - base, len(data))
+                parts, at = [], 0
+                for c in cuts:
+                    parts.append(data[at:begins[c["start"]]])
+                    at = begins[c["end"]]
+                text = b"".join([*parts, data[at:]]).decode()
+            keep.append(not cuts or bool(text.strip(" \t\n\v\f\r")))
+            texts.append(text)
+        done = batch.drop_columns(["cuts"])
+        yield done.set_column(done.schema.get_field_index("text"), "text", pa.array(texts, pa.string())).filter(pa.array(keep))
+
+
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """Cut every shared passage of ``docs`` (doc_id, text) except in the smallest doc_id that has it.
+
+    All columns stay. Documents left without words are dropped; the others keep their text as is.
+    """
+    spans = repeated_passages(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    passages = stage(docs.select("doc_id", "text").join(spans, "doc_id")
+                     .mapInArrow(_passage_rows, "passage long, doc_id long, start int"), "passages")
+    first = passages.groupBy("passage").agg(F.min("doc_id").alias("first_id"))
+    later = (passages.join(first, "passage").where("doc_id <> first_id")
+             .select("doc_id", "start", (F.col("start") + MIN_WORDS).alias("end")))
+    cuts = merged_spans(later).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts"))
+    return docs.join(cuts, "doc_id", "left").select(*docs.columns, "cuts").mapInArrow(_cut, docs.schema)
+
+
 def shared_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every passage of every document that another document repeats."""
     return repeated_passages(read_table(spark, tables_dir, "documents"))
