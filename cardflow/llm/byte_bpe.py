@@ -27,8 +27,8 @@ TOKENS_PER_QUERY = 500_000
 # Each contraction is one step of the query, so a piece of n bytes may take n steps over n rows.
 # Longer pieces (nearly always runs of one sign) are encoded by the tokenizer library instead.
 MAX_PIECE_BYTES = 256
-# Pieces remembered by a task; beyond this it starts afresh, which costs time but no memory.
-REMEMBERED_PIECES = 400_000
+# Pieces remembered by a Python worker; beyond this it starts afresh, which costs time but no memory.
+REMEMBERED_PIECES = 600_000
 
 # Input pairs: piece, pos and next_pos (of the left and right token), left_id, right_id.
 MERGE_PIECES_SQL = """
@@ -125,9 +125,15 @@ class PieceIds(dict):
                 self[piece] = ids.tobytes()
 
 
+@functools.cache
+def piece_ids(path: str) -> PieceIds:
+    """Shared by the tasks that a Python worker runs one after another."""
+    return PieceIds(path)
+
+
 def _encode(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, split = PieceIds(path), splitter().findall
+        known, split = piece_ids(path), splitter().findall
         for batch in slices(batches):
             texts = [split(text.as_py() or "") for text in batch.column("text")]
             known.learn(set().union(*texts))
