@@ -72,7 +72,7 @@ def measured(docs: DataFrame) -> DataFrame:
 def _limits(sketches: DataFrame, keys: list[str]) -> DataFrame:
     """Upper limit of each rate: the median plus SPREAD times the way to the upper quartile."""
     at = {name: [F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.5, 0.75)] for name in RATES}
-    return sketches.select(*keys, "n", *(
+    return sketches.where("n > 0").select(*keys, "n", *(
         (middle + F.greatest(SPREAD * (upper - middle), F.lit(RATES[name]))).alias(f"{name}_limit")
         for name, (middle, upper) in at.items()))
 
@@ -96,7 +96,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     judged = rated.join(own, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left")
     passes = F.lit(True)
     for name in RATES:
-        limit = F.when(F.col("_n") >= MIN_GROUP, F.col(f"{name}_limit")).otherwise(F.lit(general[f"{name}_limit"]))
+        limit = F.when(F.col("_n") >= MIN_GROUP, F.col(f"{name}_limit")).otherwise(F.lit(general and general[f"{name}_limit"]))
         passes &= F.coalesce(F.col(name) <= limit, F.lit(True))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                          (~F.col("base_failed") & passes).alias("kept"))
