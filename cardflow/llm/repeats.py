@@ -36,11 +36,17 @@ def anchors(hashes: np.ndarray) -> np.ndarray:
     windows = window_hashes(hashes, ANCHOR_WORDS)
     chosen = np.arange(len(windows) - WINDOW + 1) + np.lib.stride_tricks.sliding_window_view(windows, WINDOW).argmin(axis=1)
     chosen = np.unique(chosen)
-    # In a run of one repeated word every window is alike; one in WINDOW of them is enough.
-    place = np.arange(len(windows))
-    begins = np.concatenate([[True], windows[1:] != windows[:-1]])
-    since = place - np.maximum.accumulate(np.where(begins, place, 0))
-    return chosen[since[chosen] % WINDOW == 0]
+    keys = windows[chosen]
+    if (keys[1:] != keys[:-1]).all():
+        return chosen
+    # Repeated words or lines give the same window again and again; one in WINDOW words is enough.
+    kept: list[int] = []
+    last = None
+    for at, key in zip(chosen.tolist(), keys.tolist(), strict=True):
+        if key != last or at - kept[-1] >= WINDOW:
+            kept.append(at)
+            last = key
+    return np.array(kept)
 
 
 def _texts(batch: pa.RecordBatch) -> Words:
