@@ -30,7 +30,7 @@ _TYPED_SCHEMA = T.StructType(
 _TEXT_SCHEMA = T.StructType(
     [T.StructField(w, T.StringType()) for w, _, _ in WIRE_FIELDS]
     + [T.StructField(CORRUPT_FIELD, T.StringType())])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD, "allowSingleQuotes": "false"}
 
 _TEXT_KEYS = "|".join(re.escape(w) for w, _, t in WIRE_FIELDS if isinstance(t, T.StringType))
 # A bare NaN token as the value of one of the text keys.

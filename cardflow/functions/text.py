@@ -14,6 +14,9 @@ _INT_PATTERN = r"^[+-]?[0-9]+\z"
 # An optionally signed decimal number in plain notation.
 _DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
+# The same, or with an exponent, as doubles from 10 million up are written.
+_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]{1,3})?\z"
+
 
 # White-space characters removed around numbers: space, tab, line feed, vertical tab,
 # form feed and carriage return.
@@ -45,7 +48,8 @@ def strict_decimal(c: Column, precision: int, scale: int) -> Column:
 
 
 def rounded_decimal(c: Column, precision: int, scale: int) -> Column:
-    """A plain decimal number rounded half away from zero to ``scale`` places; else null."""
+    """A decimal number, with or without exponent, rounded half away from zero to ``scale`` places; else null."""
     s = strip_ws(c)
-    wide = F.when(s.rlike(_DECIMAL_PATTERN), s.try_cast("decimal(38,10)"))
+    # 18 places hold every digit that a double of 1 or more is printed with, so rounding happens once.
+    wide = F.when(s.rlike(_NUMBER_PATTERN), s.try_cast("decimal(38,18)"))
     return F.round(wide, scale).try_cast(f"decimal({precision},{scale})")

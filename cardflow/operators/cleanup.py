@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from cardflow.functions import calendar, cleaning, jsonwire, money
 from cardflow.operators.computed import computed_once
-from cardflow.operators.joins import lookup_join
 from cardflow.schemas import FALLBACK_RATE, FIELD_NAMES, LANDING_COLUMNS, RATE_TYPE
 
 _LINEAGE = ["src_partition", "src_offset", "ingest_date"]
@@ -56,15 +55,15 @@ def parsed_messages(messages: DataFrame, zone: str = "UTC") -> DataFrame:
         *jsonwire.wire_columns(F.col("reason"), F.col("_typed")))
 
 
-def attach_rate(df: DataFrame, rates: DataFrame, rate_rows: int | None = None) -> DataFrame:
+def attach_rate(df: DataFrame, rates: DataFrame) -> DataFrame:
     """Add ``rate`` and ``rate_source`` for each row's ingest_date, never multiplying rows.
 
     ``rates`` is a daily rate table (rate_date, rate, source) with one row per date; dates
-    it lacks take the fallback. ``rate_rows`` bounds its rows when the caller knows it.
+    it lacks take the fallback.
     """
     daily = rates.select(F.col("rate_date").alias("ingest_date"),
                          F.col("rate").alias("_rate"), F.col("source").alias("_source"))
-    joined = lookup_join(df, daily, "ingest_date", "left", known_rows=rate_rows)
+    joined = df.join(daily, "ingest_date", "left")
     return (joined
             .withColumn("rate", F.coalesce(F.col("_rate"), F.lit(FALLBACK_RATE).cast(RATE_TYPE)))
             .withColumn("rate_source", F.coalesce(F.col("_source"), F.lit("fallback")))
@@ -96,14 +95,14 @@ def normalised(parsed: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> Dat
 
 
 def clean_transactions(messages: DataFrame, rates: DataFrame, zone: str = "UTC",
-                       with_rate: bool = False, rate_rows: int | None = None) -> DataFrame:
+                       with_rate: bool = False) -> DataFrame:
     """The landing rows: messages that parse and whose fraud flag is exactly 'No'.
 
     Identical payloads at different offsets stay separate rows; nothing is validated.
     """
     parsed = (parsed_messages(messages, zone)
               .filter(~F.col("malformed") & cleaning.is_clean_flag(F.col("is_fraud"))))
-    rows = normalised(attach_rate(parsed.select(*FIELD_NAMES, *_LINEAGE), rates, rate_rows))
+    rows = normalised(attach_rate(parsed.select(*FIELD_NAMES, *_LINEAGE), rates))
     extra = ["rate", "rate_source"] if with_rate else []
     return rows.select(*LANDING_COLUMNS, *extra)
 

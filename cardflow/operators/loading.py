@@ -12,19 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.operators.joins import lookup_join
 from cardflow.operators.ordered import dense_numbering
 
 LINEAGE = ["src_partition", "src_offset"]
-# Tables keyed by topic partition have at most this many rows (far above what a topic holds).
-MAX_TOPIC_PARTITIONS = 100_000
 
 
 def exclude_loaded(candidates: DataFrame, table: DataFrame, narrow: bool = False) -> DataFrame:
     """Candidates whose source message is not yet in ``table``.
 
     With ``narrow``, the table's keys are first cut to the candidates' offset range in each
-    topic partition (a broadcast table with one row per partition), so a small load against
+    topic partition (a table with one row per partition), so a small load against
     a large table shuffles only the keys that could match. It reads the candidates twice,
     so it suits candidates that are already materialised, such as a micro-batch.
     """
@@ -32,20 +29,17 @@ def exclude_loaded(candidates: DataFrame, table: DataFrame, narrow: bool = False
     if narrow:
         ranges = candidates.groupBy("src_partition").agg(F.min("src_offset").alias("_lo"),
                                                          F.max("src_offset").alias("_hi"))
-        keys = (lookup_join(keys, ranges, "src_partition", "inner", known_rows=MAX_TOPIC_PARTITIONS)
+        keys = (keys.join(ranges, "src_partition")
                 .filter(F.col("src_offset").between(F.col("_lo"), F.col("_hi")))
                 .select(*LINEAGE))
     return candidates.join(keys, LINEAGE, "left_anti")
 
 
 def after_marks(messages: DataFrame, table: DataFrame) -> DataFrame:
-    """Messages after the highest offset already loaded from their partition.
-
-    The marks table has one row per topic partition, so it is broadcast after a size check.
-    """
+    """Messages after the highest offset already loaded from their partition."""
     marks = table.groupBy("src_partition").agg(F.max("src_offset").alias("_mark"))
     keyed = messages.select(F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"))
-    return (lookup_join(keyed, marks, "src_partition", "left", known_rows=MAX_TOPIC_PARTITIONS)
+    return (keyed.join(marks, "src_partition", "left")
             .filter(F.col("src_offset") > F.coalesce(F.col("_mark"), F.lit(-1)))
             .select(*LINEAGE))
 

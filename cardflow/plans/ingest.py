@@ -67,6 +67,9 @@ def compact(spark: SparkSession, landing_path: str, target_path: str, days: list
 def reprocess(messages: DataFrame, rates: DataFrame, landing_path: str, days: list[dt.date],
               zone: str = "UTC") -> None:
     """Re-run the clean-up for ``days`` only, replacing just those landing partitions."""
+    # A day's margin covers every time zone; the scan then reads only messages of about those days.
+    first, last = (dt.datetime.combine(day, dt.time(), dt.timezone.utc) for day in (min(days), max(days)))
+    messages = messages.filter(F.col("timestamp").between(F.lit(first - dt.timedelta(days=1)), F.lit(last + dt.timedelta(days=2))))
     rows = cleanup.clean_transactions(messages, rates, zone).filter(F.col("ingest_date").isin(days))
     land(rows, landing_path, mode="overwrite")
 

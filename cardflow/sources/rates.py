@@ -72,11 +72,6 @@ def rate_table(rate_docs: DataFrame, first_day: dt.date, last_day: dt.date) -> D
         F.when(F.col("_rate").isNotNull(), F.lit("document")).otherwise(F.lit("fallback")).alias("source"))
 
 
-def rate_table_bound(rate_docs: DataFrame, first_day: dt.date, last_day: dt.date) -> int:
-    """An upper bound on ``rate_table``'s rows: the span's days plus one per response."""
-    return (last_day - first_day).days + 1 + rate_docs.count()
-
-
 def rate_coverage(rate_docs: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
     """Per date of the span: documents, usable ones, distinct usable rates and the rate source."""
     spark = rate_docs.sparkSession

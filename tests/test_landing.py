@@ -12,7 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardflow.config import RunSettings
+from cardflow.functions.text import rounded_decimal
 from cardflow.plans import landing_jobs
+from cardflow.schemas import LANDED_CSV_HEADER
 from cardflow.session import work_dir
 from cardflow.sources import landing
 from tests.conftest import SPAN, data_root, read_rows
@@ -161,3 +163,33 @@ def test_union_parts_equals_scan(spark, tables):
     scanned = landing_jobs.scan_landed_files(spark, tables).filter(~F.col("malformed")).drop("malformed", "line")
     unioned = landing_jobs.union_parts(spark, tables)
     assert sorted(map(tuple, unioned.collect()), key=repr) == sorted(map(tuple, scanned.collect()), key=repr)
+
+
+def test_streamed_folders_reach_the_daily_load(spark):
+    """What the landing stream writes is found under its day and read back line by line."""
+    root, day = work_dir(spark, "streamed"), dt.date(2026, 3, 2)
+    row = {name: "1" for name in LANDED_CSV_HEADER} | {"Merchant Name": 'a "b", c'}
+    rows = spark.createDataFrame([row]).select(*LANDED_CSV_HEADER, F.lit(day).alias("ingest_date"))
+    rows.write.option("header", "true").partitionBy("ingest_date").csv(root)
+    noon = int(dt.datetime(2026, 3, 2, 12, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    listing = landing.list_directory(spark, root).withColumn("modification_time", F.lit(noon))
+    found = landing.discover(listing, day, day)
+    assert [r.folder for r in found.collect()] == ["transactions_02032026/transactions_csv"]
+    (line,) = landing.scan(found).collect()
+    assert not line.malformed and line["Merchant Name"] == 'a "b", c'
+
+
+def test_a_bad_byte_marks_only_its_own_line(spark):
+    header, cells = ",".join(LANDED_CSV_HEADER), ["1"] * (len(LANDED_CSV_HEADER) - 1)
+    # Deliberately corrupted bytes in the second data line.
+    content = "\n".join([header, ",".join([*cells, "é"]), ",".join([*cells, "BAD"]), ",".join([*cells, "x"])]).encode().replace(b"BAD", b"\xff\xfe")
+    files = spark.createDataFrame([("transactions_02032026/transactions_csv", "p.csv", bytearray(content))],
+                                  "folder string, path_suffix string, content binary")
+    assert [(r.src_line, r.malformed) for r in landing.scan(files).orderBy("src_line").collect()] == [(1, False), (2, True), (3, False)]
+    assert landing.union_layouts(files).count() == 2
+
+
+def test_landed_amounts_are_rounded_once(spark):
+    texts = {"1.15E7": "11500000.00", "1.00499999999": "1.00", "-2.005": "-2.01", "1e": None, "": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", rounded_decimal(F.col("t"), 20, 2).cast("string").alias("v"))
+    assert {r.t: r.v for r in rows.collect()} == texts
