@@ -5,7 +5,8 @@ windows, of which any 50 words in a row hold at least one, the same one wherever
 Suffixes whose first words occur in several documents are sorted; neighbours from different
 documents are compared and the match is extended right and left, word by word. They are sorted by
 the words that follow and again by the words that precede, because the longest match may lie on
-either side. Matches of at least 50 words count. Documents with equal words are handled as one and reported as copies.
+either side; where different neighbours share different parts, the passages are compared by hash.
+Matches of at least 50 words count. Documents with equal words are handled as one and reported as copies.
 """
 
 from __future__ import annotations
@@ -92,53 +93,73 @@ def _common(words: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where(differ.any(axis=1), differ.argmax(axis=1), REACH)
 
 
+def _word_codes(column: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), ">u4").reshape(-1, REACH)
+
+
 def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Matches between neighbouring suffixes of different documents, for both of them.
+    """Words that each suffix shares, before and after its anchor, with its neighbours from other documents.
 
-    The first and last suffix of the task come out too (start is null), to be compared across tasks.
+    The suffixes at the task's two ends come out too (left is null), to be compared across tasks.
     """
-    held = None
+    held, begun = None, False
     for batch in batches:
         if not batch.num_rows:
             continue
-        ends = [batch.slice(0, 1)] if held is None else []
-        table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
-        key, doc, pos = (table.column(c).to_numpy() for c in ("key", "doc_id", "pos"))
-        right, left = (np.frombuffer(b"".join(table.column(c).to_pylist()), ">u4").reshape(-1, REACH) for c in ("right_words", "left_words"))
+        table = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch]).combine_chunks()
+        key, doc = table["key"].to_numpy(), table["doc_id"].to_numpy()
         place = np.arange(len(doc))
-        # Within a run of one document's suffixes, the neighbour is the one before the run.
-        begins = np.concatenate([[True], doc[1:] != doc[:-1]])
+        # Within a run of one document's suffixes, the neighbours are those before and after the run.
+        begins = np.concatenate([[True], (doc[1:] != doc[:-1]) | (key[1:] != key[:-1])])
         before = np.maximum.accumulate(np.where(begins, place, 0)) - 1
-        ends_run = np.concatenate([begins[1:], [True]])
-        after = np.minimum.accumulate(np.where(ends_run, place, len(doc))[::-1])[::-1] + 1
+        closes = np.concatenate([begins[1:], [True]])
+        after = np.minimum.accumulate(np.where(closes, place, len(doc))[::-1])[::-1] + 1
         a = np.concatenate([place[before >= 0], place[after < len(doc)]])
         b = np.concatenate([before[before >= 0], after[after < len(doc)]])
-        same = key[a] == key[b]
+        same = (key[a] == key[b]) & (doc[a] != doc[b])
         a, b = a[same], b[same]
-        to_right, to_left = _common(right, a, b), _common(left, a, b)
-        long = to_right + to_left + ANCHOR_WORDS >= MIN_WORDS
-        a, start, end = a[long], (pos[a] - to_left)[long], (pos[a] + ANCHOR_WORDS + to_right)[long]
-        yield _spans(doc[a], start, end)
-        held = table.slice(max(0, len(doc) - 2)).to_batches()[0]
-        for edge in ends:
-            yield _edge(edge)
+        yield _reaches(table.select(["key", "doc_id", "pos"]).take(pa.array(a)),
+                       _common(_word_codes(table["left_words"]), a, b), _common(_word_codes(table["right_words"]), a, b))
+        if not begun and after[0] < len(doc):
+            begun = True
+            yield from _edges(table.slice(0, int(after[0]) + 1))
+        held = table.slice(max(0, int(before[-1])))
     if held is not None:
-        yield _edge(held.slice(held.num_rows - 1))
+        yield from _edges(held)
+
 
+def _reaches(suffixes: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+    none = pa.nulls(len(suffixes), pa.binary())
+    key, doc, pos = (suffixes[c].combine_chunks() for c in ("key", "doc_id", "pos"))
+    return pa.RecordBatch.from_arrays([key, none, none, doc, pos, pa.array(left, pa.int32()), pa.array(right, pa.int32())],
+                                      names=["key", "right_words", "left_words", "doc_id", "pos", "left", "right"])
 
-def _spans(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
-    spans = pa.table({"doc_id": pa.array(doc, pa.int64()), "start": pa.array(start, pa.int32()), "end": pa.array(end, pa.int32())})
-    spans = spans.group_by(["doc_id", "start", "end"]).aggregate([]).select(["doc_id", "start", "end"])
-    empty = pa.nulls(len(spans), pa.binary())
-    return pa.RecordBatch.from_arrays(
-        [pa.nulls(len(spans), pa.int64()), empty, empty, spans["doc_id"].combine_chunks(), pa.nulls(len(spans), pa.int32()),
-         spans["start"].combine_chunks(), spans["end"].combine_chunks()],
-        names=["key", "right_words", "left_words", "doc_id", "pos", "start", "end"])
 
+def _edges(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    none = pa.nulls(len(rows), pa.int32())
+    return iter(rows.append_column("left", none).append_column("right", none).combine_chunks().to_batches())
 
-def _edge(row: pa.RecordBatch) -> pa.RecordBatch:
-    none = pa.nulls(row.num_rows, pa.int32())
-    return pa.RecordBatch.from_arrays([*row.columns, none, none], names=[*row.schema.names, "start", "end"])
+
+def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash and start of each MIN_WORDS words around an anchor that its neighbours do not rule out."""
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        key, left, right = (table[c].to_numpy() for c in ("key", "left", "right"))
+        sides = []
+        for column in ("left_words", "right_words"):
+            codes = _word_codes(table[column]).astype(np.uint64)
+            hashes = np.zeros((len(key), REACH + 1), np.uint64)
+            for k in range(REACH):
+                hashes[:, k + 1] = mix(hashes[:, k] + codes[:, k])
+            sides.append(hashes)
+        for n in range(REACH + 1):
+            at = np.flatnonzero((n <= left) & (REACH - n <= right))
+            window = mix(mix(sides[0][at, n] + np.uint64(n)) + sides[1][at, REACH - n] + key[at].view(np.uint64))
+            rows = table.select(["doc_id", "pos", "open"]).take(pa.array(at))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(window.view(np.int64)), rows["doc_id"].combine_chunks(),
+                 pa.array(rows["pos"].to_numpy() - n, pa.int32()), rows["open"].combine_chunks()],
+                names=["passage", "doc_id", "start", "open"])
 
 
 def merged_spans(spans: DataFrame) -> DataFrame:
@@ -154,15 +175,38 @@ def merged_spans(spans: DataFrame) -> DataFrame:
             .select("doc_id", F.explode(F.aggregate("spans", start, add)).alias("s")).select("doc_id", "s.start", "s.end"))
 
 
-def _neighbour_matches(suffixes: DataFrame, words: str) -> DataFrame:
-    """Matches (doc_id, start, end) among suffixes sorted by the words on one side of their anchors."""
-    order, schema = ["key", words, "doc_id", "pos"], f"{SUFFIX}, start int, end int"
+def _neighbour_reaches(suffixes: DataFrame, words: str) -> DataFrame:
+    """Shared words (key, doc_id, pos, left, right) among suffixes sorted by the words on one side of their anchors."""
+    order, schema = ["key", words, "doc_id", "pos"], f"{SUFFIX}, left int, right int"
     compared = stage(suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-                     .mapInArrow(_compare_neighbours, schema), "matches")
-    # Two suffixes per task are left to compare with those of the next task.
-    edges = compared.where("start is null").drop("start", "end").coalesce(1).sortWithinPartitions(*order)
+                     .mapInArrow(_compare_neighbours, schema), "reaches")
+    # The few suffixes at the ends of each task are left to compare with those of the next task.
+    edges = compared.where("left is null").drop("left", "right").distinct().coalesce(1).sortWithinPartitions(*order)
     across = edges.mapInArrow(_compare_neighbours, schema)
-    return compared.unionByName(across).where("start is not null").select("doc_id", "start", "end")
+    return compared.unionByName(across).where("left is not null").select("key", "doc_id", "pos", "left", "right")
+
+
+def _matches(suffixes: DataFrame) -> DataFrame:
+    """Stretches (doc_id, start, end) around the anchors of ``suffixes`` that other documents share.
+
+    Sorted neighbours share the most words on the side they are sorted by, so they tell how far any
+    match can reach on either side. Where one neighbour reaches as far on both, it has the whole match.
+    Otherwise several documents may each share a part, and the passages in question are compared by hash.
+    """
+    compared = _neighbour_reaches(suffixes, "right_words").union(_neighbour_reaches(suffixes, "left_words"))
+    best = compared.groupBy("key", "doc_id", "pos").agg(
+        F.max("left").alias("left"), F.max("right").alias("right"), F.max(F.col("left") + F.col("right")).alias("both"),
+        F.collect_set(F.when(F.col("left") + F.col("right") >= REACH, F.struct("left", "right"))).alias("found"))
+    best = stage(best.where(F.col("left") + F.col("right") >= REACH).withColumn("open", F.expr("both < left + right")), "best")
+    direct = best.select("doc_id", "pos", F.explode("found").alias("m")).select(
+        "doc_id", (F.col("pos") - F.col("m.left")).alias("start"), (F.col("pos") + ANCHOR_WORDS + F.col("m.right")).alias("end"))
+    asked = best.join(best.where("open").select("key").distinct(), "key", "left_semi").select("doc_id", "pos", "left", "right", "open")
+    windows = stage(suffixes.join(asked, ["doc_id", "pos"])
+                    .mapInArrow(_window_rows, "passage long, doc_id long, start int, open boolean"), "windows")
+    shared = windows.groupBy("passage").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.max("open").alias("asked"))
+    settled = (windows.where("open").join(shared.where("low <> high and asked").select("passage"), "passage", "left_semi")
+               .select("doc_id", "start", (F.col("start") + MIN_WORDS).alias("end")))
+    return direct.union(settled).distinct()
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -184,7 +228,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     shared = hits.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low <> high").select("key")
     wanted = hits.join(shared, "key").groupBy("doc_id").agg(F.collect_set(F.struct("key", "pos")).alias("hits"))
     suffixes = stage(docs.join(wanted, "doc_id").mapInArrow(_suffix_rows, SUFFIX), "suffixes")
-    found = _neighbour_matches(suffixes, "right_words").union(_neighbour_matches(suffixes, "left_words")).distinct()
+    found = _matches(suffixes)
     whole = (rows.select("doc_id", *same).join(copies.where("first_id <> last_id"), same)
              .select("doc_id", F.lit(0).alias("start"), F.col("n_words").alias("end"), F.col("first_id").alias("copy_of")))
     partly = merged_spans(found).join(whole.select("doc_id").distinct(), "doc_id", "left_anti")

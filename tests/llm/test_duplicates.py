@@ -82,3 +82,15 @@ def test_cutting_leaves_each_passage_once(make_docs):
     assert left.columns == docs.columns
     assert {r.doc_id: r.text for r in left.collect()} == {0: texts[0], 1: "second\tü end", 2: texts[2], 3: None}
     assert repeats.repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_passages_between_better_neighbours_are_found(make_docs):
+    # The first two texts share 60 words; others share more words with the first one, on one side each.
+    words = invented_words(7, 200).split()
+    texts = [" ".join(words), " ".join(["a"] * 3 + words[60:120] + ["b"] * 3)]
+    texts += [f"c{i} " + " ".join(words[start:start + 49]) + f" d{i}" for i, start in enumerate(range(30, 120, 5))]
+    texts += [f"e{i} " + " ".join(words[start:start + 52]) + f" f{i}" for i, start in enumerate(range(0, 140, 3))]
+    covered = {}
+    for r in repeats.repeated_passages(make_docs(texts)).collect():
+        covered.setdefault(r.doc_id, set()).update(range(r.start, r.end))
+    assert covered == shared_words(texts)
