@@ -40,14 +40,14 @@ def anchors(hashes: np.ndarray) -> np.ndarray:
     keys = windows[chosen]
     if (keys[1:] != keys[:-1]).all():
         return chosen
-    # Repeated words or lines give the same window again and again; one in WINDOW words is enough.
-    kept: list[int] = []
-    last = None
-    for at, key in zip(chosen.tolist(), keys.tolist(), strict=True):
-        if key != last or at - kept[-1] >= WINDOW:
-            kept.append(at)
-            last = key
-    return np.array(kept)
+    # Repeated words or lines give the same window again and again. Between the first and the last of
+    # such a row, one in WINDOW words is enough.
+    kept = [0]
+    for i in range(1, len(chosen)):
+        inner = i + 1 < len(chosen) and keys[i - 1] == keys[i] == keys[i + 1]
+        if not inner or chosen[i + 1] - chosen[kept[-1]] > WINDOW:
+            kept.append(i)
+    return chosen[kept]
 
 
 def _texts(batch: pa.RecordBatch) -> Words:
