@@ -17,8 +17,8 @@ class RunSettings:
     zone: str = "UTC"
     # Files a compaction writes per processing day at most.
     files_per_day: int = 4
-    # Files each stream trigger writes per processing day at most.
-    files_per_trigger: int = 2
+    # Files each stream trigger writes per processing day at most; without it, one per input split.
+    files_per_trigger: int | None = None
 
     def days(self) -> list[dt.date]:
         n = (self.last_day - self.first_day).days + 1

@@ -35,7 +35,7 @@ _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIE
 _TEXT_KEYS = "|".join(re.escape(w) for w, _, t in WIRE_FIELDS if isinstance(t, T.StringType))
 # A bare NaN token as the value of one of the text keys.
 _BARE_NAN_IN_TEXT_FIELD = r'("(?:' + _TEXT_KEYS + r')"\s*:\s*)NaN(?=\s*[,}])'
-# A boolean, object or array as the value of one of the text keys.
+# A boolean, object or array as the value of one of the text keys, at any depth.
 _NON_TEXT_IN_TEXT_FIELD = r'"(?:' + _TEXT_KEYS + r')"\s*:\s*(?:true|false|\{|\[)'
 # A JSON string as the value of the zip key.
 _STRING_IN_ZIP = r'"Zip"\s*:\s*"'
@@ -55,6 +55,30 @@ def decode_payload(value: Column) -> Column:
     return F.when(valid_utf8(value), value.cast("string"))
 
 
+def is_one_document(text: Column) -> Column:
+    """False when more text follows the first JSON value; Spark's parser ignores what follows it."""
+    # As a list of the text and a zero, only a single value gives two elements.
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(F.size(listed) == 2, F.lit(False))
+
+
+def has_trailing_text(text: Column) -> Column:
+    """True when more text follows the message's first JSON value."""
+    # Almost every payload has one closing brace, at its end; only the others are read again.
+    return F.when(F.locate("}", text) == F.length(text), F.lit(False)).otherwise(~is_one_document(text))
+
+
+def _non_text_field(text: Column) -> Column:
+    """True when one of the document's own text fields, not a nested one, holds a boolean, object or array."""
+    document = F.try_parse_json(F.regexp_replace(text, r":\s*NaN(?=\s*[,}])", ":null"))
+    found = F.lit(False)
+    for wire, _, kind in WIRE_FIELDS:
+        if isinstance(kind, T.StringType):
+            held = F.schema_of_variant(F.try_variant_get(document, f'$["{wire}"]', "variant"))
+            found = found | F.coalesce(held.rlike("^(BOOLEAN|OBJECT|ARRAY)"), F.lit(False))
+    return found
+
+
 def prepare_text(text: Column) -> Column:
     """Message text with bare NaN tokens of the text fields rewritten to null."""
     return F.regexp_replace(text, _BARE_NAN_IN_TEXT_FIELD, "$1null")
@@ -77,7 +101,8 @@ def _lenient_type(text: Column, typed: Column) -> Column:
                   | text.contains("["))
     zip_value = typed.getField("Zip")
     odd_zip = F.coalesce(F.isnan(zip_value) | (F.abs(zip_value) == F.lit(float("inf"))), F.lit(False))
-    return (F.when(maybe_text, text.rlike(_NON_TEXT_IN_TEXT_FIELD)).otherwise(F.lit(False))
+    return (F.when(maybe_text, F.when(text.rlike(_NON_TEXT_IN_TEXT_FIELD), _non_text_field(text))
+                   .otherwise(F.lit(False))).otherwise(F.lit(False))
             | F.when(odd_zip, text.rlike(_STRING_IN_ZIP)).otherwise(F.lit(False)))
 
 
@@ -91,13 +116,10 @@ def malformed_reason(text: Column, prepared: Column, typed: Column) -> Column:
     as_text = F.from_json(prepared, _TEXT_SCHEMA, _PARSE_OPTIONS)
     null_document = F.trim(text) == F.lit("null")
     corrupt = typed.isNull() | typed.getField(CORRUPT_FIELD).isNotNull()
-    # Almost every payload ends with its closing brace; only the others are trimmed and checked.
-    trailing = F.when(F.substring(text, -1, 1) == F.lit("}"), F.lit(False)).otherwise(
-        ~F.btrim(text, F.lit(" \t\n\r")).endswith("}"))
     return (
         F.when(text.isNull(), F.lit(REASON_ENCODING))
         .when(null_document, F.lit(None).cast("string"))
-        .when(~corrupt & trailing, F.lit(REASON_SYNTAX))
+        .when(~corrupt & has_trailing_text(text), F.lit(REASON_SYNTAX))
         .when(~corrupt & _lenient_type(text, typed), F.lit(REASON_TYPE))
         .when(~corrupt, F.lit(None).cast("string"))
         .when(as_text.isNull() | as_text.getField(CORRUPT_FIELD).isNotNull(), F.lit(REASON_SYNTAX))

@@ -42,12 +42,12 @@ def parsed_messages(messages: DataFrame, zone: str = "UTC") -> DataFrame:
     decoded = decoded_messages(messages, zone)
     prepared = decoded.select(*keep, "json_value",
                               jsonwire.prepare_text(F.col("json_value")).alias("_prepared"))
-    # The parse sits in a one-element explode: filters on its result cannot be pushed below
-    # a generator, so each payload is parsed once instead of again inside every later filter.
+    # The parse and the reason each sit in a one-element explode: filters on them cannot be pushed
+    # below a generator, so each payload is judged once instead of again inside every later filter.
     typed = prepared.select(*keep, "json_value", "_prepared",
                             F.explode(F.array(jsonwire.typed_parse(F.col("_prepared")))).alias("_typed"))
-    judged = typed.select(*keep, "_typed", jsonwire.malformed_reason(
-        F.col("json_value"), F.col("_prepared"), F.col("_typed")).alias("reason"))
+    judged = typed.select(*keep, "_typed", F.explode(F.array(jsonwire.malformed_reason(
+        F.col("json_value"), F.col("_prepared"), F.col("_typed")))).alias("reason"))
     return judged.select(
         *keep,
         F.col("reason").isNotNull().alias("malformed"),
@@ -100,8 +100,12 @@ def clean_transactions(messages: DataFrame, rates: DataFrame, zone: str = "UTC",
 
     Identical payloads at different offsets stay separate rows; nothing is validated.
     """
-    parsed = (parsed_messages(messages, zone)
-              .filter(~F.col("malformed") & cleaning.is_clean_flag(F.col("is_fraud"))))
+    return landing_rows(parsed_messages(messages, zone), rates, with_rate)
+
+
+def landing_rows(parsed: DataFrame, rates: DataFrame, with_rate: bool = False) -> DataFrame:
+    """``clean_transactions`` for messages that are parsed already."""
+    parsed = parsed.filter(~F.col("malformed") & cleaning.is_clean_flag(F.col("is_fraud")))
     rows = normalised(attach_rate(parsed.select(*FIELD_NAMES, *_LINEAGE), rates))
     extra = ["rate", "rate_source"] if with_rate else []
     return rows.select(*LANDING_COLUMNS, *extra)
@@ -109,6 +113,10 @@ def clean_transactions(messages: DataFrame, rates: DataFrame, zone: str = "UTC",
 
 def quarantine(messages: DataFrame, zone: str = "UTC") -> DataFrame:
     """Messages that do not parse, with their reason and their original bytes."""
-    return (parsed_messages(messages, zone)
-            .filter(F.col("malformed"))
+    return quarantined(parsed_messages(messages, zone))
+
+
+def quarantined(parsed: DataFrame) -> DataFrame:
+    """``quarantine`` for messages that are parsed already."""
+    return (parsed.filter(F.col("malformed"))
             .select("src_partition", "src_offset", "ingest_date", "reason", "value"))

@@ -9,6 +9,8 @@ fills only the gap.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,17 @@ def exclude_loaded(candidates: DataFrame, table: DataFrame, narrow: bool = False
     return candidates.join(keys, LINEAGE, "left_anti")
 
 
+def on_days_of(table: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The part of ``table`` that can hold messages of ``candidates``, by ingest_date.
+
+    A message keeps its own timestamp, so a loaded copy lies on the same day, or on the next to it if
+    another time zone was set then. The candidates are read once for their days and should be materialised.
+    """
+    days = [r[0] for r in candidates.select("ingest_date").distinct().collect()]
+    near = sorted({day + dt.timedelta(days=n) for day in days for n in (-1, 0, 1)})
+    return table.filter(F.col("ingest_date").isin(near))
+
+
 def after_marks(messages: DataFrame, table: DataFrame) -> DataFrame:
     """Messages after the highest offset already loaded from their partition."""
     marks = table.groupBy("src_partition").agg(F.max("src_offset").alias("_mark"))

@@ -44,9 +44,17 @@ def write_quarantine(rows: DataFrame, path: str, mode: str = "append") -> None:
 
 def backfill(messages: DataFrame, rates: DataFrame, landing_path: str, quarantine_path: str,
              zone: str = "UTC") -> None:
-    """Clean the whole log into the landing table and its malformed messages into quarantine."""
-    land(cleanup.clean_transactions(messages, rates, zone), landing_path, mode="overwrite")
-    write_quarantine(cleanup.quarantine(messages, zone), quarantine_path, mode="overwrite")
+    """Clean the whole log into the landing table and its malformed messages into quarantine.
+
+    The parsed messages are written once and both outputs read them; only malformed ones keep their bytes.
+    """
+    spark = messages.sparkSession
+    parsed = cleanup.parsed_messages(messages, zone).withColumn("value", F.when(F.col("malformed"), F.col("value")))
+    staging = work_dir(spark, "parsed_messages")
+    parsed.write.parquet(staging)
+    staged = spark.read.schema(parsed.schema).parquet(staging)
+    land(cleanup.landing_rows(staged, rates), landing_path, mode="overwrite")
+    write_quarantine(cleanup.quarantined(staged), quarantine_path, mode="overwrite")
 
 
 def compact(spark: SparkSession, landing_path: str, target_path: str, days: list[dt.date] | None = None,

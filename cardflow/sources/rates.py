@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardflow.functions.jsonwire import is_one_document
 from cardflow.schemas import FALLBACK_RATE, RATE_TYPE
 
 _CORRUPT = "_corrupt_record"
-_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
 
 
 def _rates_schema(value_type: T.DataType) -> T.StructType:
@@ -34,7 +35,7 @@ def vnd_rate(doc) -> F.Column:
     """
     as_double = F.from_json(doc, _rates_schema(T.DoubleType()), _OPTIONS)
     as_decimal = F.from_json(doc, _rates_schema(T.DecimalType(38, 18)), _OPTIONS)
-    is_number = (as_double.getField(_CORRUPT).isNull()
+    is_number = (is_one_document(doc) & as_double.getField(_CORRUPT).isNull()
                  & as_double.getField("conversion_rates").getField("VND").isNotNull())
     exact = as_decimal.getField("conversion_rates").getField("VND")
     return F.when(is_number, F.round(exact, 6).try_cast(RATE_TYPE))

@@ -35,11 +35,16 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
+def _in_files(rows: DataFrame, files: int | None) -> DataFrame:
+    """Rows dealt over ``files`` write tasks; without a number, each input split writes its own rows."""
+    return rows.repartition(files) if files else rows
+
+
 def start_landing(messages: DataFrame, rates: DataFrame, landing_path: str, checkpoint: str,
-                  zone: str = "UTC", files_per_trigger: int = 2, trigger: dict | None = None) -> StreamingQuery:
+                  zone: str = "UTC", files_per_trigger: int | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Append each trigger's cleaned rows to the landing table, partitioned by ingest_date."""
     rows = cleanup.clean_transactions(messages, rates, zone).select(*LANDING_COLUMNS)
-    writer = (rows.repartition(files_per_trigger).writeStream.format("parquet")
+    writer = (_in_files(rows, files_per_trigger).writeStream.format("parquet")
               .outputMode("append").partitionBy("ingest_date")
               .option("checkpointLocation", checkpoint).option("path", landing_path))
     return _trigger(writer, trigger).start()
@@ -61,7 +66,7 @@ def landed_csv_columns(rows: DataFrame) -> DataFrame:
 
 
 def start_csv_landing(messages: DataFrame, rates: DataFrame, landing_path: str, checkpoint: str,
-                      zone: str = "UTC", files_per_trigger: int = 2, trigger: dict | None = None) -> StreamingQuery:
+                      zone: str = "UTC", files_per_trigger: int | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Append each trigger's cleaned rows as headered CSV parts, one folder per ingest day.
 
     This is the landing area the daily warehouse sync reads. The file sink commits each
@@ -69,7 +74,7 @@ def start_csv_landing(messages: DataFrame, rates: DataFrame, landing_path: str,
     text is written as "" and a missing value as an empty field.
     """
     rows = landed_csv_columns(cleanup.clean_transactions(messages, rates, zone))
-    writer = (rows.repartition(files_per_trigger).writeStream.format("csv")
+    writer = (_in_files(rows, files_per_trigger).writeStream.format("csv")
               .option("header", "true").option("ignoreLeadingWhiteSpace", "false")
               .option("ignoreTrailingWhiteSpace", "false").outputMode("append").partitionBy("ingest_date")
               .option("checkpointLocation", checkpoint).option("path", landing_path))
@@ -132,7 +137,8 @@ def start_warehouse_stream(messages: DataFrame, rates: DataFrame, table_path: st
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(rejected_path))
         current = wh.read_warehouse(spark, table_path)
-        new = loading.exclude_loaded(rows.filter("accepted").drop("accepted", "reasons"), current, narrow=True)
+        new = loading.exclude_loaded(rows.filter("accepted").drop("accepted", "reasons"),
+                                     loading.on_days_of(current, rows), narrow=True)
         numbered = loading.with_identity(new, loading.max_identity(current))
         numbered.write.mode("overwrite").parquet(f"{staged}_numbered")
         wh.write_warehouse(spark.read.schema(numbered.schema).parquet(f"{staged}_numbered"), table_path, "append")

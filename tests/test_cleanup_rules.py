@@ -118,3 +118,15 @@ def test_edge_documents(spark):
             for name, value in fields.items():
                 g = got[i][name]
                 assert g == value or (g != g and value != value), (doc, name, g, value)
+
+
+def test_one_document_per_message(spark):
+    # Made-up payloads: text after the first object, and odd values inside an extra key.
+    reasons = {b'{"User": 1}{"User": 2}': "syntax", b'{"User": 1} }': "syntax", b"{'User': 1}": "syntax",
+               b'{"User": 1}, {"User": 2}': "syntax", b'{"User": 1}] {}': "syntax",
+               b'{"User": 1, "extra": {"Time": true}}': None, b'{"Zip": NaN, "extra": {"Time": [1]}}': None,
+               b'{"Zip": NaN, "Time": false}': "type", b'{"Time": "}"}': None}
+    rows = [(0, i, d, dt.datetime(2026, 3, 1)) for i, d in enumerate(reasons)]
+    df = spark.createDataFrame(rows, "partition int, offset bigint, value binary, timestamp timestamp")
+    got = {bytes(r.value): r.reason for r in cleanup.parsed_messages(df).collect()}
+    assert got == reasons

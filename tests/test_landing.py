@@ -142,11 +142,14 @@ def test_sync_twice_adds_nothing(spark, tables):
 
 def test_batch_run_status(spark, tables):
     rows = landing_jobs.daily_batch_run(spark, tables, SETTINGS).collect()
+    # Every well-formed line of the day's folder, in parts that came late too.
+    lines = landing_jobs.scan_landed_files(spark, tables).filter(~F.col("malformed"))
+    archived = dict(lines.groupBy(landing.folder_day(F.col("src_file"))).count().collect())
     assert [r.run_date for r in sorted(rows, key=lambda r: r.run_date)] == SETTINGS.days()
     for r in rows:
         assert r.loaded + r.rejected == r.data_lines
         assert r.status == ("no_files" if r.files_found == 0 else "success")
-        assert r.archived_lines == r.data_lines
+        assert r.archived_lines == (archived.get(r.run_date, 0) if r.files_found else 0)
 
 
 def test_list_directory_matches_listing_shape(spark):

@@ -56,8 +56,9 @@ def test_rate_document_edge_cases(spark):
         '{"conversion_rates": {"USD": 1}}',
         '{"conversion_rates": {"VND": 25432.1234565}}',
         '{"conversion_rates": {"VND": 25',
+        '{"conversion_rates": {"VND": 25000}} {"conversion_rates": {}}',
     ]
     rows = [(dt.date(2026, 3, 1), dt.datetime(2026, 3, 1, i), d) for i, d in enumerate(docs)]
     df = spark.createDataFrame(rows, "rate_date date, fetched_at timestamp, doc string")
     got = [r.vnd for r in extract_rates(df).orderBy("fetched_at").collect()]
-    assert got == [Decimal("25432.500000"), None, None, None, Decimal("25432.123457"), None]
+    assert got == [Decimal("25432.500000"), None, None, None, Decimal("25432.123457"), None, None]
