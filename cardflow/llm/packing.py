@@ -1,9 +1,9 @@
 """Pack tokenised documents into training sequences of a fixed length.
 
 Documents are tokenised whole, each closed by an end token, and only those longer than a sequence
-are cut. Pieces are dealt to packers; each packs its own, longest first, by bounded-space best fit:
-a fixed number of sequences stay open, a bitset marks which amounts of free space exist, and a
-piece goes where the least space remains. When all are open, the fullest one closes first.
+are cut. Pieces are dealt to packers; each packs its own, longest first, by best fit: a bitset marks
+which amounts of free space exist, and a piece goes where the least space remains. Sequences with
+room stay open to the end, because the short pieces that fill them come last.
 """
 
 from __future__ import annotations
@@ -23,10 +23,11 @@ from cardflow.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 0
-OPEN_SEQUENCES = 512
 # Sequence ids of one packer start at its number times this.
 PACKER_IDS = 1 << 40
 PIECES_PER_PACKER = 100_000
+# Far more than a packer's pieces; bounds the memory of one that very many repeated rows are dealt to.
+OPEN_SEQUENCES = 10 * PIECES_PER_PACKER
 
 
 def cut(length: int, size: int) -> list[tuple[int, int]]:

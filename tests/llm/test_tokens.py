@@ -58,6 +58,14 @@ def test_best_fit_takes_the_tightest_place_and_closes_the_fullest():
     assert [bins.place(n) for n in (6, 7, 8, 3, 4)] == [(0, 0), (1, 0), (2, 0), (0, 6), (3, 0)]
 
 
+def test_packing_leaves_little_room(spark):
+    random = np.random.default_rng(4)
+    for lengths in ([1500, 548] * 3000, random.integers(1, packing.SEQUENCE_TOKENS + 1, 6000).tolist()):
+        pieces = spark.createDataFrame([(i, 0, n) for i, n in enumerate(lengths)], "doc_id long, piece int, length long")
+        used = packing.pack_pieces(pieces).select("sequence_id").distinct().count()
+        assert used <= 1.01 * sum(lengths) / packing.SEQUENCE_TOKENS
+
+
 def test_empty_tables(make_docs):
     nothing = make_docs(["x"]).limit(0)
     assert byte_bpe.decode_ids(byte_bpe.encode_texts(nothing)).count() == 0
