@@ -31,8 +31,9 @@ HASHES = BANDS * BAND_ROWS
 # A pair at the similarity bound agrees in 96 of 128 minima on average, with a deviation of 4.9.
 MIN_EQUAL_MINIMA = 64
 HUB_PASSES = 2
-# Shingles of one tile; a task compares two tiles.
+# Most shingles and texts of one tile, on average; a task compares two tiles, every text with every other.
 TILE_SHINGLES = 200_000
+TILE_TEXTS = 1000
 
 _SEEDS = words.mix(np.arange(1, 2 * HASHES + 1, dtype=np.uint64))
 FACTORS, SHIFTS = _SEEDS[:HASHES] | np.uint64(1), _SEEDS[HASHES:]
@@ -107,7 +108,7 @@ def common_counts(sets: list[np.ndarray]) -> np.ndarray:
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], np.unique(column[order], return_inverse=True)[1]
     out = np.zeros((len(sets), len(sets)), np.float32)
-    width = 2048
+    width = min(2048, int(column[-1]) + 1) if len(column) else 1
     for low in range(0, int(column[-1]) + 1 if len(column) else 0, width):
         a, b = np.searchsorted(column, [low, low + width])
         block = np.zeros((len(sets), width), np.float32)
@@ -143,7 +144,8 @@ def _tile_links(tile: pa.Table) -> pa.Table:
 
 def _compare_tiles(buckets: DataFrame, sets: DataFrame) -> DataFrame:
     """Compare all classes of every bucket exactly, two tiles at a time."""
-    tiles = buckets.groupBy("key").agg(F.ceil(F.sum("n_shingles") / TILE_SHINGLES).cast("int").alias("tiles"))
+    tiles = buckets.groupBy("key").agg(F.ceil(F.greatest(
+        F.sum("n_shingles") / TILE_SHINGLES, F.count("*") / TILE_TEXTS)).cast("int").alias("tiles"))
     own = F.pmod(F.xxhash64("doc_id"), "tiles").cast("int")
     dealt = (buckets.join(tiles, "key").withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))

@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
+
 from cardflow.llm import components, near_duplicates, repeats
 
 from .conftest import invented_words
@@ -49,6 +52,17 @@ def test_near_duplicates_of_nothing_and_of_repeated_rows(make_docs):
     assert [r.component_id for r in near_duplicates.near_duplicate_groups(docs.union(docs)).collect()] == [0, 0]
 
 
+def test_many_short_texts_are_compared_in_small_tiles(spark, monkeypatch):
+    # Texts i and i + 1500 are equal, and all share one bucket.
+    sets = spark.createDataFrame([(i, bytearray(np.arange(4, dtype=np.uint64) + np.uint64(i % 1500 * 4))) for i in range(3000)],
+                                 "doc_id long, shingles binary")
+    buckets = sets.selectExpr("1L as key", "doc_id", "doc_id as component", "4L as n_shingles")
+    links = near_duplicates._compare_tiles(buckets, sets).collect()
+    assert sorted((r.a, r.b) for r in links) == [(i + 1500, i) for i in range(1500)]
+    monkeypatch.setattr(near_duplicates, "_tile_links", lambda tile: pa.table({"a": [tile.num_rows], "b": [0]}))
+    assert max(r.a for r in near_duplicates._compare_tiles(buckets, sets).collect()) < 2500
+
+
 def test_components_of_chains_stars_and_self_links(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 150)] + [(7, 7)]
     found = {r.node: r.component for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
