@@ -54,9 +54,20 @@ def quantise(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return whole, step[:, 0], np.linalg.norm(vectors - whole * step, axis=1)
 
 
+def _bounds(most: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
+    """A distance for each query within which at least ``count`` different ids lie, if there are so many."""
+    order = np.argsort(ids, kind="stable")
+    first = np.flatnonzero(np.diff(ids[order], prepend=ids[order[0]] - 1))
+    if len(first) < count:
+        return np.full(len(most), np.inf)
+    if len(first) < len(ids):
+        most = np.minimum.reduceat(most[:, order], first, axis=1)
+    return np.partition(most, count - 1, axis=1)[:, count - 1]
+
+
 def nearest_in_tile(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
                     count: int) -> Iterator[tuple[int, list[tuple[float, int]]]]:
-    """Each query's ``count`` nearest rows of the tile as (distance, id), its own id left out."""
+    """Each query's ``count`` nearest different rows of the tile as (distance, id), its own id left out."""
     # Powers of two leave the digits unchanged and keep the squares within range.
     scale = 2.0 ** -np.frexp(max(np.abs(queries).max(), np.abs(vectors).max()))[1]
     (a, a_step, a_error), (b, b_step, b_error) = quantise(queries * scale), quantise(vectors * scale)
@@ -67,15 +78,17 @@ def nearest_in_tile(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray,
     slack = a_error[:, None] + b_error + 1e-7 * (1 + near)
     most = near + slack
     most[query_ids[:, None] == ids] = np.inf
-    bound = np.partition(most, min(count, len(ids)) - 1, axis=1)[:, min(count, len(ids)) - 1]
+    bound = _bounds(most, ids, count)
     for i, query_id in enumerate(query_ids.tolist()):
         left = np.flatnonzero((near[i] - slack[i] <= bound[i]) & (ids != query_id))
         best: list[tuple[float, int]] = []
         for at in range(0, len(left), TILE_ROWS):
             some = left[at:at + TILE_ROWS]
             distance = np.sqrt(((vectors[some] - queries[i]) ** 2).sum(axis=1))
-            order = np.lexsort((ids[some], distance))[:count]
-            best = heapq.nsmallest(count, [*best, *zip(distance[order].tolist(), ids[some][order].tolist(), strict=True)])
+            order = np.lexsort((ids[some], distance))
+            distance, near_ids = distance[order], ids[some][order]
+            new = np.append(True, (distance[1:] != distance[:-1]) | (near_ids[1:] != near_ids[:-1]))[:len(order)]
+            best = heapq.nsmallest(count, {*best, *zip(distance[new][:count].tolist(), near_ids[new][:count].tolist(), strict=True)})
         yield query_id, best
 
 
@@ -94,7 +107,7 @@ def _search(count: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
                 tile = (np.frombuffer(pair["query_ids"], np.int64), np.frombuffer(pair["queries"]).reshape(shape),
                         np.frombuffer(pair["ids"], np.int64), np.frombuffer(pair["vectors"]).reshape(shape))
                 for query_id, best in nearest_in_tile(*tile, count):
-                    found[query_id] = heapq.nsmallest(count, [*found.get(query_id, []), *best])
+                    found[query_id] = heapq.nsmallest(count, {*found.get(query_id, []), *best})
             if len(found) > 8 * TILE_ROWS:
                 yield rows(found)
                 found = {}

@@ -23,6 +23,16 @@ def test_neighbours_match_brute_force(spark):
     assert nearest.nearest_neighbours(table.limit(0), table).count() == 0
 
 
+def test_repeated_rows_count_once(spark):
+    random = np.random.default_rng(5)
+    rows = [(i, v.tolist()) for i, v in enumerate(random.normal(size=(100, 8)))]
+    once, often = (spark.createDataFrame(r, "vec_id long, embedding array<double>") for r in (rows, rows * 4))
+    want = nearest.nearest_neighbours(once, once).collect()
+    assert len(want) == 1000
+    for table in (often, often.coalesce(1)):
+        assert sorted(nearest.nearest_neighbours(table, table).collect()) == sorted(want)
+
+
 # Invented records in several layouts, some quoting control strings.
 RECORDS = {
     '{"prompt": "a", "completion": "b<|end|>"}': [("user", "a"), ("assistant", "b<|end|>")],
