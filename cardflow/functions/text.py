@@ -40,6 +40,12 @@ def strict_double(c: Column) -> Column:
     return F.when(s.rlike(_DECIMAL_PATTERN), s.try_cast("double"))
 
 
+def number(c: Column) -> Column:
+    """A decimal number, with or without exponent, as a double, after trimming white space; else null."""
+    s = strip_ws(c)
+    return F.when(s.rlike(_NUMBER_PATTERN), s.try_cast("double"))
+
+
 def strict_decimal(c: Column, precision: int, scale: int) -> Column:
     """A plain decimal number with at most ``scale`` fraction digits that fits; else null."""
     s = strip_ws(c)

@@ -7,13 +7,24 @@ explicit source schema and names every cell that did not fit its type.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardflow.functions.jsonwire import encode_wire
 from cardflow.functions.text import strict_double, strict_int
-from cardflow.schemas import FIELD_NAMES, WIRE_FIELDS
+from cardflow.schemas import FIELD_NAMES, WIRE_FIELDS, WIRE_KEYS
+from cardflow.sources.csv_records import read_cells
+
+
+def import_file(spark: SparkSession, path: str) -> DataFrame:
+    """The source CSV file at ``path``: row_no (its data lines from 1 without gaps) and the cells as text.
+
+    A line break inside quotes starts no new line; an empty cell, quoted or not, is null. Nothing else
+    about a cell changes, and the result doesn't depend on how Spark divides the file.
+    """
+    lines = read_cells(spark, path, WIRE_KEYS, FIELD_NAMES)
+    return lines.select("row_no", *[F.nullif(F.col(n), F.lit("")).alias(n) for n in FIELD_NAMES])
 
 
 def _typed(name: str, kind: T.DataType) -> Column:

@@ -4,7 +4,9 @@
   the landing table through Spark's file sink, which records committed files in its own
   log, so each message lands exactly once even when a trigger is retried or the query is
   restarted from its checkpoint.
-* ``start_quarantine``: the same for messages that do not parse.
+* ``start_landing_area``: the same rows as CSV parts in one folder per ingest day, the input of the
+  daily load, with malformed messages set aside in the same pass.
+* ``start_quarantine``: an append-only table of the messages that do not parse.
 * ``start_changelog``: a running aggregation with no watermark (transaction dates are
   historical, so no group may be closed early). Each trigger appends the groups it changed,
   tagged with the batch id, to a changelog table; ``latest`` reads the current value of
@@ -28,6 +30,8 @@ from pyspark.sql.streaming import StreamingQuery
 from cardflow.functions import calendar
 from cardflow.operators import cleanup, loading, validate
 from cardflow.schemas import LANDED_CSV_HEADER, LANDING_COLUMNS
+from cardflow.session import work_dir
+from cardflow.sources import landing_area
 from cardflow.sources import warehouse as wh
 
 
@@ -81,6 +85,27 @@ def start_csv_landing(messages: DataFrame, rates: DataFrame, landing_path: str,
     return _trigger(writer, trigger).start()
 
 
+def start_landing_area(messages: DataFrame, rates: DataFrame, root: str, quarantine_path: str, checkpoint: str,
+                       zone: str = "UTC", trigger: dict | None = None) -> StreamingQuery:
+    """Land each trigger's cleaned rows as CSV parts in their days' folders, and quarantine what does not parse.
+
+    Each trigger parses its messages once for both. A trigger that is repeated after a failure replaces its
+    own quarantine rows and lands its parts once; the daily load reads the folders under ``root``.
+    """
+    parsed = cleanup.parsed_messages(messages, zone)
+
+    def land_batch(batch: DataFrame, batch_id: int) -> None:
+        staging = work_dir(batch.sparkSession, f"landing_batch_{batch_id}")
+        batch.write.parquet(staging)
+        staged = batch.sparkSession.read.schema(batch.schema).parquet(staging)
+        (cleanup.quarantined(staged).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine_path))
+        landing_area.land_parts(landed_csv_columns(cleanup.landing_rows(staged, rates)), root, f"{batch_id:010d}")
+
+    writer = parsed.writeStream.foreachBatch(land_batch).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
+
+
 def start_quarantine(messages: DataFrame, quarantine_path: str, checkpoint: str, zone: str = "UTC",
                      trigger: dict | None = None) -> StreamingQuery:
     """Append each trigger's unparseable messages, with reasons and bytes, to the quarantine."""
