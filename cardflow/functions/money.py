@@ -16,13 +16,16 @@ def parse_usd(amount: Column) -> Column:
     return strict_decimal(F.translate(amount, "$,", ""), 12, 2)
 
 
+def vnd_value(amount_usd: Column, rate: Column) -> Column:
+    """A USD amount at ``rate``, exact, rounded half away from zero to two places."""
+    return F.round(amount_usd.cast("decimal(20,2)") * rate.cast("decimal(14,6)"), 2).cast("decimal(20,2)")
+
+
 def convert_to_vnd(amount: Column, amount_usd: Column, rate: Column) -> Column:
     """VND value of a USD amount at ``rate``, rounded half away from zero to two places.
 
     Only amounts whose raw text starts with '$' convert; any other text, a leading space
     or a missing amount gives 0.00. A '$' amount that does not parse stays null.
     """
-    exact = amount_usd.cast("decimal(20,2)") * rate.cast("decimal(14,6)")
-    converted = F.round(exact, 2).cast("decimal(20,2)")
     zero = F.lit(0).cast("decimal(20,2)")
-    return F.when(amount.startswith("$"), converted).otherwise(zero)
+    return F.when(amount.startswith("$"), vnd_value(amount_usd, rate)).otherwise(zero)

@@ -37,6 +37,12 @@ def daily_user_spend(df: DataFrame) -> DataFrame:
     return spend_by(df, "txn_date", "user_id")
 
 
+def added_up(sums: DataFrame, *keys: str) -> DataFrame:
+    """Results of ``spend_by`` over parts of the rows, added up per ``keys``."""
+    return sums.groupBy(*keys).agg(F.sum("txn_count").alias("txn_count"), F.sum("total_usd").cast(USD_SUM_TYPE).alias("total_usd"),
+                                   F.sum("total_vnd").cast(VND_SUM_TYPE).alias("total_vnd"))
+
+
 def merchant_daily(df: DataFrame) -> DataFrame:
     """Per (txn_date, merchant_name), names compared exactly."""
     return spend_by(df, "txn_date", "merchant_name")

@@ -7,11 +7,18 @@ row groups and files, the way the database's (Date, UserID) index serves lookups
 
 from __future__ import annotations
 
+import base64
+import datetime as dt
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.schemas import WAREHOUSE_COLUMNS, WAREHOUSE_SCHEMA
 
+# Property of a published table that says which location holds which days.
+_PLACES = "cardflow.places"
+
 
 def conform(df: DataFrame) -> DataFrame:
     """The warehouse columns, in table order and types."""
@@ -40,6 +47,16 @@ def append_laid_out(df: DataFrame, path: str) -> None:
     conform(df).write.mode("append").partitionBy("ingest_date").parquet(path)
 
 
+def _publish(spark: SparkSession, name: str, base: str, replaced: dict[str, list[str]]) -> None:
+    columns, days = ", ".join(WAREHOUSE_COLUMNS), ", ".join(f"DATE '{d}'" for moved in replaced.values() for d in moved)
+    parts = [f"SELECT {columns} FROM parquet.`{base}`" + (f" WHERE ingest_date NOT IN ({days})" if days else "")]
+    for location, moved in replaced.items():
+        listed = ", ".join(f"DATE '{d}'" for d in moved)
+        parts.append(f"SELECT {columns} FROM parquet.`{location}` WHERE ingest_date IN ({listed})")
+    places = base64.b64encode(json.dumps([base, replaced]).encode()).decode()
+    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('{_PLACES}' = '{places}') AS {' UNION ALL '.join(parts)}")
+
+
 def publish_table(spark: SparkSession, name: str, location: str) -> None:
     """Point catalog name ``name`` at the complete table written at ``location``.
 
@@ -47,7 +64,19 @@ def publish_table(spark: SparkSession, name: str, location: str) -> None:
     resolving it sees either the previous files or the new ones, never a mix; the previous
     files stay in place for readers that already planned against them.
     """
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{location}`")
+    _publish(spark, name, location, {})
+
+
+def publish_days(spark: SparkSession, name: str, location: str, days: list[dt.date]) -> None:
+    """Let readers of the published table ``name`` take ``days`` from ``location``, and all other days as before.
+
+    Like ``publish_table``, this is one catalog update, however many days change.
+    """
+    places = spark.sql(f"SHOW TBLPROPERTIES {name} ('{_PLACES}')").first()["value"]
+    base, replaced = json.loads(base64.b64decode(places))
+    moved = [str(d) for d in days]
+    left = {place: [d for d in old if d not in moved] for place, old in replaced.items()}
+    _publish(spark, name, base, {place: old for place, old in left.items() if old} | {location: moved})
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
