@@ -40,6 +40,9 @@ _NON_TEXT_IN_TEXT_FIELD = r'"(?:' + _TEXT_KEYS + r')"\s*:\s*(?:true|false|\{|\[)
 # A JSON string as the value of the zip key.
 _STRING_IN_ZIP = r'"Zip"\s*:\s*"'
 
+# A fraction as the parser writes it into a text field.
+_REWRITTEN_NUMBER = r"^-?[0-9]+\.[0-9]+(?:E-?[0-9]+)?\z"
+
 REASON_ENCODING = "encoding"
 REASON_SYNTAX = "syntax"
 REASON_TYPE = "type"
@@ -126,9 +129,20 @@ def malformed_reason(text: Column, prepared: Column, typed: Column) -> Column:
         .otherwise(F.lit(REASON_TYPE)))
 
 
-def wire_columns(reason: Column, typed: Column) -> list[Column]:
-    """The 15 typed fields under their column names; all null when ``reason`` is set."""
-    return [F.when(reason.isNull(), typed.getField(w)).alias(n) for w, n, _ in WIRE_FIELDS]
+def _literal(text: Column, wire: str, parsed: Column) -> Column:
+    """A text field's value; a number keeps the digits it was written with.
+
+    The parser writes fractions anew (1.50 as 1.5, 1E2 as 100.0), so what looks like one is taken from the
+    message, unless it was in quotes there.
+    """
+    written = F.regexp_extract(text, rf'"{re.escape(wire)}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return F.when(parsed.rlike(_REWRITTEN_NUMBER), F.coalesce(F.nullif(written, F.lit("")), parsed)).otherwise(parsed)
+
+
+def wire_columns(reason: Column, typed: Column, text: Column) -> list[Column]:
+    """The 15 typed fields of message ``text`` under their column names; all null when ``reason`` is set."""
+    return [F.when(reason.isNull(), _literal(text, w, typed.getField(w)) if isinstance(t, T.StringType) else typed.getField(w)).alias(n)
+            for w, n, t in WIRE_FIELDS]
 
 
 def encode_wire(fields: dict[str, Column]) -> Column:

@@ -52,7 +52,7 @@ def parsed_messages(messages: DataFrame, zone: str = "UTC") -> DataFrame:
         *keep,
         F.col("reason").isNotNull().alias("malformed"),
         "reason",
-        *jsonwire.wire_columns(F.col("reason"), F.col("_typed")))
+        *jsonwire.wire_columns(F.col("reason"), F.col("_typed"), F.col("value").cast("string")))
 
 
 def attach_rate(df: DataFrame, rates: DataFrame) -> DataFrame:

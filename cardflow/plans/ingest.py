@@ -72,14 +72,26 @@ def compact(spark: SparkSession, landing_path: str, target_path: str, days: list
     land(rows, target_path, mode="overwrite", files_per_day=files_per_day)
 
 
+def replace_days(rows: DataFrame, path: str, days: list[dt.date]) -> None:
+    """Let the table at ``path`` (by ingest_date) hold just ``rows`` on ``days``, also on those without any."""
+    spark = rows.sparkSession
+    staging = work_dir(spark, "replaced_days")
+    rows.filter(F.col("ingest_date").isin(days)).write.partitionBy("ingest_date").parquet(staging)
+    staged = spark.read.schema(rows.schema).parquet(staging)
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ingest_date").parquet(path))
+    filled = {r.ingest_date for r in staged.select("ingest_date").distinct().collect()}
+    for day in set(days) - filled:
+        nothing = spark.createDataFrame([], rows.drop("ingest_date").schema)
+        nothing.write.mode("overwrite").parquet(f"{path}/ingest_date={day}")
+
+
 def reprocess(messages: DataFrame, rates: DataFrame, landing_path: str, days: list[dt.date],
               zone: str = "UTC") -> None:
     """Re-run the clean-up for ``days`` only, replacing just those landing partitions."""
     # A day's margin covers every time zone; the scan then reads only messages of about those days.
     first, last = (dt.datetime.combine(day, dt.time(), dt.timezone.utc) for day in (min(days), max(days)))
     messages = messages.filter(F.col("timestamp").between(F.lit(first - dt.timedelta(days=1)), F.lit(last + dt.timedelta(days=2))))
-    rows = cleanup.clean_transactions(messages, rates, zone).filter(F.col("ingest_date").isin(days))
-    land(rows, landing_path, mode="overwrite")
+    replace_days(cleanup.clean_transactions(messages, rates, zone).select(*LANDING_COLUMNS), landing_path, days)
 
 
 def ingest_batch_backfill(spark: SparkSession, tables_dir: str,

@@ -91,6 +91,18 @@ def _bad_text(key: str) -> str:
             f"('NULL', 'VARCHAR', 'UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE'))")
 
 
+def _refusals() -> str:
+    not_null = ["user_id", "card", "year", "month", "day", "txn_date", "txn_time", "amount_usd",
+                "amount_vnd", "use_chip", "merchant_name", "merchant_city", "merchant_state", "is_fraud"]
+    limits = [("use_chip", 50), ("merchant_name", 255), ("merchant_city", 255),
+              ("merchant_state", 50), ("errors", 255), ("is_fraud", 50)]
+    return ", ".join([f"CASE WHEN {c} IS NULL THEN 'null_{c}' END" for c in not_null]
+                     + [f"CASE WHEN length({c}) > {n} THEN 'long_{c}' END" for c, n in limits])
+
+
+REFUSALS_SQL = _refusals()
+
+
 def _cleanup_ctes(first_day: str, last_day: str) -> str:
     int_keys = [("User", "user_id"), ("Card", "card"), ("Year", "year"), ("Month", "month"),
                 ("Day", "day"), ("MCC", "mcc")]
@@ -108,12 +120,6 @@ def _cleanup_ctes(first_day: str, last_day: str) -> str:
         + [f"CASE WHEN reason IS NULL THEN {_text_value(k)} END AS {n}" for k, n in text_keys]
         + [f"CASE WHEN reason IS NULL THEN json_extract(jtxt, {zip_path})::DOUBLE END AS zip"])
     nan_texts = "'NaN', '\"NaN\"', '\\NaN\"\"', '\\NaN\\\"\"'"
-    not_null = ["user_id", "card", "year", "month", "day", "txn_date", "txn_time", "amount_usd",
-                "amount_vnd", "use_chip", "merchant_name", "merchant_city", "merchant_state", "is_fraud"]
-    limits = [("use_chip", 50), ("merchant_name", 255), ("merchant_city", 255),
-              ("merchant_state", 50), ("errors", 255), ("is_fraud", 50)]
-    checks = ", ".join([f"CASE WHEN {c} IS NULL THEN 'null_{c}' END" for c in not_null]
-                       + [f"CASE WHEN length({c}) > {n} THEN 'long_{c}' END" for c, n in limits])
     return f"""
 rate_values AS (
     SELECT rate_date, fetched_at,
@@ -180,7 +186,7 @@ cleaned AS (
         time AS raw_time, zip AS raw_zip
     FROM converted),
 checked AS (
-    SELECT *, list_filter([{checks}], lambda x: x IS NOT NULL) AS reasons
+    SELECT *, list_filter([{REFUSALS_SQL}], lambda x: x IS NOT NULL) AS reasons
     FROM cleaned WHERE is_fraud = 'No'),
 accepted AS (SELECT * FROM checked WHERE len(reasons) = 0),
 outcomes AS (

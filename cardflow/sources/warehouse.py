@@ -79,8 +79,13 @@ def publish_days(spark: SparkSession, name: str, location: str, days: list[dt.da
     _publish(spark, name, base, {place: old for place, old in left.items() if old} | {location: moved})
 
 
-def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
-    return conform(spark.read.jdbc(url, table, properties=properties or {}))
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None, num_partitions: int = 8) -> DataFrame:
+    """The database table, read by ``num_partitions`` tasks that each take a range of identities."""
+    whole = spark.read.jdbc(url, table, properties=properties or {})
+    first, last = whole.agg(F.min("transaction_id"), F.max("transaction_id")).first()
+    if first is None:
+        return conform(whole)
+    return conform(spark.read.jdbc(url, table, "transaction_id", first, last + 1, num_partitions, properties=properties or {}))
 
 
 def append_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 10_000,

@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["txn_messages", "rate_docs", "warehouse_txn", "landing_files", "source_txn_csv", "replay_marks"]
+TABLES = ["txn_messages", "rate_docs", "warehouse_txn", "landing_files", "source_txn_csv", "replay_marks", "customer", "nation"]
 
 
 def connect(tables_dir: str) -> duckdb.DuckDBPyConnection:

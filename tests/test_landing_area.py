@@ -135,7 +135,7 @@ def test_failed_day_leaves_earlier_days_complete(spark, monkeypatch):
     days = (DAY.date() - dt.timedelta(days=1), later.date())
     with pytest.raises(OSError, match="no space"):
         landing_jobs.batch_run(spark, listing, *days, f"{work}/table", f"{work}/archives", f"{work}/run")
-    assert sorted((r.run_date, r.status) for r in spark.read.parquet(f"{work}/run/status").collect()) == [(days[0], "no_files"), (DAY.date(), "success")]
+    assert sorted((r.run_date, r.status) for r in landing_jobs.read_status(spark, f"{work}/run/status").collect()) == [(days[0], "no_files"), (DAY.date(), "success")]
 
 
 def test_landed_against_expected_rows(spark):
