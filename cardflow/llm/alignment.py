@@ -78,10 +78,10 @@ class Tokens:
         flat = np.concatenate([np.empty(0, np.int32), *(np.asarray(i, np.int32) for i in ids)])
         nested = pa.ListArray.from_arrays(pa.array(self.first, pa.int32()), pa.array(flat))
         self.id = pc.list_flatten(nested)
-        self.row = pc.list_parent_indices(nested).to_numpy()
+        self.row = pc.list_parent_indices(nested).to_numpy().astype(np.int32)
         sizes = pc.binary_length(vocabulary).take(self.id).to_numpy()
         self.total = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])  # running sum over all texts
-        self.end = self.total[1:] - self.total[self.first[self.row]]
+        self.end = (self.total[1:] - self.total[self.first[self.row]]).astype(np.int32)
 
     def count(self) -> np.ndarray:
         return np.diff(self.first)
@@ -128,7 +128,7 @@ def written_groups(a: Tokens, b: Tokens, group_a: np.ndarray, group_b: np.ndarra
 def linked_pairs(a: Tokens, b: Tokens, group_a: np.ndarray, group_b: np.ndarray, group_row: np.ndarray) -> pa.Table:
     """Links of every row and pair of ids. Equal ids of a group are counted before they are paired."""
     def side(tokens: Tokens, group: np.ndarray, name: str) -> pa.Table:
-        ids = pa.table({"group": group, name: tokens.id})
+        ids = pa.table({"group": group.astype(np.int32), name: tokens.id})
         return ids.group_by(["group", name], use_threads=False).aggregate([([], "count_all")]).rename_columns(["group", name, f"n_{name}"])
 
     pairs = side(a, group_a, "a").join(side(b, group_b, "b"), "group", join_type="inner", use_threads=False)
@@ -150,40 +150,44 @@ def _align(ranks: str, model: str) -> Callable[[Iterator[pa.RecordBatch]], Itera
             sides = [Tokens(*side) for side in zip(ids, words, strict=True)]
         return sides[0], sides[1]
 
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
-        for batch in slices(batches):
-            a, b = tokens(batch.column("text").to_pylist())
-            rows = batch.num_rows
-            group_row, group_end = shared_ends(a, b)
-            group_a = np.searchsorted(group_end, a.total[1:])
-            group_b = np.searchsorted(group_end, b.total[1:])
-            in_a, in_b = (np.bincount(g, minlength=len(group_end)) for g in (group_a, group_b))
-            n_links = np.concatenate([[0], np.cumsum(in_a * in_b)])
-            groups = np.searchsorted(group_row, np.arange(rows + 1))
-            text, bounds = written_groups(a, b, group_a, group_b, in_a, in_b, a.first + b.first)
-            digests = [hashlib.sha256(text[i:j]).hexdigest() if j > i else "" for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
-
-            pairs = linked_pairs(a, b, group_a, group_b, group_row)
-            listed, place, held = np.unique(pairs["pair"].to_numpy(), return_inverse=True, return_counts=True)
-            order = np.argsort(pairs["row"].to_numpy(), kind="stable")
-            lists = np.append(np.searchsorted(pairs["row"].to_numpy()[order], np.arange(rows + 1)), len(order) + len(listed))
-            places = np.concatenate([place[order], listed]).astype(np.int64)
-            numbers = np.concatenate([pairs["links_sum"].to_numpy()[order], held]).astype(np.int32)
-
-            def column(values: np.ndarray) -> pa.Array:
-                return pa.array(np.append(values, 0).astype(np.int64))
-
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([number] * (rows + 1)), pa.array([False] * rows + [True]),
-                 pa.concat_arrays([batch.column("doc_id"), pa.nulls(1, pa.int64())]),
-                 column(a.count()), column(b.count()), column(np.diff(groups)), column(np.diff(n_links[groups])),
-                 pa.array([*digests, ""]),
-                 pa.ListArray.from_arrays(pa.array(lists, pa.int32()), pa.array(places)),
-                 pa.ListArray.from_arrays(pa.array(lists, pa.int32()), pa.array(numbers))],
-                names=["slice", "listed", "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "numbers"])
-            number += 1
-    return align
+    def align(batch: pa.RecordBatch, number: int) -> pa.RecordBatch:
+        a, b = tokens(batch.column("text").to_pylist())
+        rows = batch.num_rows
+        group_row, group_end = shared_ends(a, b)
+        group_a = np.searchsorted(group_end, a.total[1:])
+        group_b = np.searchsorted(group_end, b.total[1:])
+        in_a, in_b = (np.bincount(g, minlength=len(group_end)) for g in (group_a, group_b))
+        n_links = np.concatenate([[0], np.cumsum(in_a * in_b)])
+        groups = np.searchsorted(group_row, np.arange(rows + 1))
+        text, bounds = written_groups(a, b, group_a, group_b, in_a, in_b, a.first + b.first)
+        digests = [hashlib.sha256(text[i:j]).hexdigest() if j > i else "" for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
+
+        pairs = linked_pairs(a, b, group_a, group_b, group_row)
+        listed, place, held = np.unique(pairs["pair"].to_numpy(), return_inverse=True, return_counts=True)
+        order = np.argsort(pairs["row"].to_numpy(), kind="stable")
+        lists = np.append(np.searchsorted(pairs["row"].to_numpy()[order], np.arange(rows + 1)), len(order) + len(listed))
+        places = np.concatenate([place[order], listed]).astype(np.int64)
+        numbers = np.concatenate([pairs["links_sum"].to_numpy()[order], held]).astype(np.int32)
+
+        def column(values: np.ndarray) -> pa.Array:
+            return pa.array(np.append(values, 0).astype(np.int64))
+
+        return pa.RecordBatch.from_arrays(
+            [pa.array([number] * (rows + 1)), pa.array([False] * rows + [True]),
+             pa.concat_arrays([batch.column("doc_id"), pa.nulls(1, pa.int64())]),
+             column(a.count()), column(b.count()), column(np.diff(groups)), column(np.diff(n_links[groups])),
+             pa.array([*digests, ""]),
+             pa.ListArray.from_arrays(pa.array(lists, pa.int32()), pa.array(places)),
+             pa.ListArray.from_arrays(pa.array(lists, pa.int32()), pa.array(numbers))],
+            names=["slice", "listed", "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "numbers"])
+
+    def align_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        for number, batch in enumerate(slices(batches), first):
+            yield align(batch, number)
+            # Arrow keeps freed memory for itself otherwise, and workers share an executor's.
+            pa.default_memory_pool().release_unused()
+    return align_all
 
 
 def _rate(texts: pa.Table, counts: pa.Table) -> pa.Table:
