@@ -36,18 +36,12 @@ def anchors(hashes: np.ndarray) -> np.ndarray:
         return np.empty(0, np.int64)
     windows = window_hashes(hashes, ANCHOR_WORDS)
     chosen = np.arange(len(windows) - WINDOW + 1) + np.lib.stride_tricks.sliding_window_view(windows, WINDOW).argmin(axis=1)
-    chosen = np.unique(chosen)
-    keys = windows[chosen]
-    if (keys[1:] != keys[:-1]).all():
-        return chosen
-    # Repeated words or lines give the same window again and again. Between the first and the last of
-    # such a row, one in WINDOW words is enough.
-    kept = [0]
-    for i in range(1, len(chosen)):
-        inner = i + 1 < len(chosen) and keys[i - 1] == keys[i] == keys[i + 1]
-        if not inner or chosen[i + 1] - chosen[kept[-1]] > WINDOW:
-            kept.append(i)
-    return chosen[kept]
+    return np.unique(chosen)
+
+
+def anchor_keys(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Hash of the words of each anchor."""
+    return window_hashes(hashes, ANCHOR_WORDS)[at].view(np.int64) if len(at) else np.empty(0, np.int64)
 
 
 def _texts(batch: pa.RecordBatch) -> Words:
@@ -57,34 +51,48 @@ def _texts(batch: pa.RecordBatch) -> Words:
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         found = _texts(batch)
-        keys, positions, marks = [], [], []
+        keys, marks = [], []
         for a, b in zip(found.first[:-1], found.first[1:], strict=True):
             own = found.hash[a:b]
-            at = anchors(own)
-            keys.append(window_hashes(own, ANCHOR_WORDS)[at].view(np.int64) if len(at) else [])
-            positions.append(at)
+            keys.append(np.unique(anchor_keys(own, anchors(own))))
             marks.append(int(mix(own + np.arange(b - a, dtype=np.uint64) * np.uint64(EXACT[0] | np.uint64(1))).sum(dtype=np.uint64).view(np.int64)))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(np.diff(found.first), pa.int32()), pa.array(marks, pa.int64()),
-             pa.array(keys, pa.list_(pa.int64())), pa.array(positions, pa.list_(pa.int32()))],
-            names=["doc_id", "n_words", "words_hash", "keys", "positions"])
+             pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "n_words", "words_hash", "keys"])
+
+
+def _runs(positions: list[int]) -> list[tuple[int, int]]:
+    """First and last of positions so close together that matches around them leave no gap."""
+    ends = [i for i in range(1, len(positions)) if positions[i] - positions[i - 1] > MIN_WORDS]
+    return [(positions[i], positions[j - 1]) for i, j in zip([0, *ends], [*ends, len(positions)], strict=True)]
 
 
 def _suffix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words after and before each anchor; after the text's end come zeros."""
+    """The words after and before each anchor with one of the text's ``wanted`` keys; beyond the text come zeros.
+
+    Repeated words or lines give anchors with the same words on both sides. They share a row, that of the
+    first, with the runs of their positions.
+    """
+    schema = pa.schema([("key", pa.int64()), ("right_words", pa.binary()), ("left_words", pa.binary()), ("doc_id", pa.int64()), ("pos", pa.int32()),
+                        ("runs", pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))])
     for batch in slices(batches):
         found = _texts(batch)
         codes = (found.hash >> np.uint64(32)).astype(">u4") | 1
         parts = []
-        for row, hits in enumerate(batch.column("hits").to_pylist()):
-            own = np.concatenate([np.zeros(REACH, ">u4"), codes[found.first[row]:found.first[row + 1]], np.zeros(REACH, ">u4")])
-            for hit in hits:
-                at = hit["pos"] + REACH
-                right, left = own[at + ANCHOR_WORDS:at + ANCHOR_WORDS + REACH], own[at - REACH:at][::-1]
-                parts.append((hit["key"], right.tobytes(), left.tobytes(), batch.column("doc_id")[row].as_py(), hit["pos"]))
-        yield pa.RecordBatch.from_pylist([dict(zip(("key", "right_words", "left_words", "doc_id", "pos"), p, strict=True)) for p in parts],
-                                         schema=pa.schema([("key", pa.int64()), ("right_words", pa.binary()), ("left_words", pa.binary()),
-                                                           ("doc_id", pa.int64()), ("pos", pa.int32())]))
+        for row, wanted in enumerate(batch.column("wanted")):
+            span = slice(found.first[row], found.first[row + 1])
+            at = anchors(found.hash[span])
+            keys = anchor_keys(found.hash[span], at)
+            hit = np.isin(keys, wanted.values.to_numpy())
+            own = np.concatenate([np.zeros(REACH, ">u4"), codes[span], np.zeros(REACH, ">u4")])
+            same: dict[tuple, list[int]] = {}
+            for key, pos in zip(keys[hit].tolist(), at[hit].tolist(), strict=True):
+                after = pos + REACH + ANCHOR_WORDS
+                same.setdefault((key, own[after:after + REACH].tobytes(), own[pos:pos + REACH][::-1].tobytes()), []).append(pos)
+            doc_id = batch.column("doc_id")[row].as_py()
+            parts += [(*words, doc_id, positions[0], _runs(positions)) for words, positions in same.items()]
+        columns = zip(*parts, strict=True) if parts else [[]] * len(schema)
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
 
 def _common(words: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -155,11 +163,11 @@ def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for n in range(REACH + 1):
             at = np.flatnonzero((n <= left) & (REACH - n <= right))
             window = mix(mix(sides[0][at, n] + np.uint64(n)) + sides[1][at, REACH - n] + key[at].view(np.uint64))
-            rows = table.select(["doc_id", "pos", "open"]).take(pa.array(at))
+            rows = table.select(["doc_id", "pos", "open"]).take(pa.array(at)).combine_chunks()
             yield pa.RecordBatch.from_arrays(
-                [pa.array(window.view(np.int64)), rows["doc_id"].combine_chunks(),
-                 pa.array(rows["pos"].to_numpy() - n, pa.int32()), rows["open"].combine_chunks()],
-                names=["passage", "doc_id", "start", "open"])
+                [pa.array(window.view(np.int64)), *(rows[c].combine_chunks() for c in ("doc_id", "pos")),
+                 pa.array(np.full(len(at), n), pa.int32()), rows["open"].combine_chunks()],
+                names=["passage", "doc_id", "pos", "before", "open"])
 
 
 def merged_spans(spans: DataFrame) -> DataFrame:
@@ -187,7 +195,8 @@ def _neighbour_reaches(suffixes: DataFrame, words: str) -> DataFrame:
 
 
 def _matches(suffixes: DataFrame) -> DataFrame:
-    """Stretches (doc_id, start, end) around the anchors of ``suffixes`` that other documents share.
+    """Stretches around the anchors of ``suffixes`` that other documents share: doc_id, pos of the anchor,
+    and the words ``before`` it and from it on (``after``).
 
     Sorted neighbours share the most words on the side they are sorted by, so they tell how far any
     match can reach on either side. Where one neighbour reaches as far on both, it has the whole match.
@@ -199,13 +208,13 @@ def _matches(suffixes: DataFrame) -> DataFrame:
         F.collect_set(F.when(F.col("left") + F.col("right") >= REACH, F.struct("left", "right"))).alias("found"))
     best = stage(best.where(F.col("left") + F.col("right") >= REACH).withColumn("open", F.expr("both < left + right")), "best")
     direct = best.select("doc_id", "pos", F.explode("found").alias("m")).select(
-        "doc_id", (F.col("pos") - F.col("m.left")).alias("start"), (F.col("pos") + ANCHOR_WORDS + F.col("m.right")).alias("end"))
+        "doc_id", "pos", F.col("m.left").alias("before"), (F.col("m.right") + ANCHOR_WORDS).alias("after"))
     asked = best.join(best.where("open").select("key").distinct(), "key", "left_semi").select("doc_id", "pos", "left", "right", "open")
     windows = stage(suffixes.join(asked, ["doc_id", "pos"])
-                    .mapInArrow(_window_rows, "passage long, doc_id long, start int, open boolean"), "windows")
+                    .mapInArrow(_window_rows, "passage long, doc_id long, pos int, before int, open boolean"), "windows")
     shared = windows.groupBy("passage").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.max("open").alias("asked"))
     settled = (windows.where("open").join(shared.where("low <> high and asked").select("passage"), "passage", "left_semi")
-               .select("doc_id", "start", (F.col("start") + MIN_WORDS).alias("end")))
+               .select("doc_id", "pos", "before", (MIN_WORDS - F.col("before")).alias("after")))
     return direct.union(settled).distinct()
 
 
@@ -218,17 +227,18 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     texts. A passage repeated only within one document does not count.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = stage(docs.mapInArrow(_anchor_rows, "doc_id long, n_words int, words_hash long, keys array<long>, positions array<int>")
+    rows = stage(docs.mapInArrow(_anchor_rows, "doc_id long, n_words int, words_hash long, keys array<long>")
                  .where(f"n_words >= {MIN_WORDS}"), "anchors")
     same = ["words_hash", "n_words"]
     copies = rows.groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     first = copies.select(F.col("first_id").alias("doc_id")).distinct()
-    hits = rows.join(first, "doc_id").select("doc_id", F.explode(F.arrays_zip("keys", "positions")).alias("a")).select(
-        "doc_id", F.col("a.keys").alias("key"), F.col("a.positions").alias("pos"))
+    hits = rows.join(first, "doc_id").select("doc_id", F.explode("keys").alias("key"))
     shared = hits.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low <> high").select("key")
-    wanted = hits.join(shared, "key").groupBy("doc_id").agg(F.collect_set(F.struct("key", "pos")).alias("hits"))
-    suffixes = stage(docs.join(wanted, "doc_id").mapInArrow(_suffix_rows, SUFFIX), "suffixes")
-    found = _matches(suffixes)
+    wanted = hits.join(shared, "key").groupBy("doc_id").agg(F.collect_set("key").alias("wanted"))
+    suffixes = stage(docs.join(wanted, "doc_id").mapInArrow(_suffix_rows, f"{SUFFIX}, runs array<struct<first int, last int>>"), "suffixes")
+    matched = _matches(suffixes.drop("runs")).join(suffixes.select("doc_id", "pos", "runs"), ["doc_id", "pos"])
+    found = matched.select("doc_id", "before", "after", F.explode("runs").alias("run")).select(
+        "doc_id", (F.col("run.first") - F.col("before")).alias("start"), (F.col("run.last") + F.col("after")).alias("end"))
     whole = (rows.select("doc_id", *same).join(copies.where("first_id <> last_id"), same)
              .select("doc_id", F.lit(0).alias("start"), F.col("n_words").alias("end"), F.col("first_id").alias("copy_of")))
     partly = merged_spans(found).join(whole.select("doc_id").distinct(), "doc_id", "left_anti")

@@ -108,3 +108,16 @@ def test_passages_between_better_neighbours_are_found(make_docs):
     for r in repeats.repeated_passages(make_docs(texts)).collect():
         covered.setdefault(r.doc_id, set()).update(range(r.start, r.end))
     assert covered == shared_words(texts)
+
+
+def test_passages_among_repeating_words(make_docs):
+    # Made-up texts of few words and of a common line, so the same words precede and follow many anchors.
+    rng, line = random.Random(8), invented_words(3, 11)
+    texts = []
+    for i in range(60):
+        parts = [[rng.choice("ab")] * rng.randrange(1, 60) + ["c"] * rng.randrange(3) for _ in range(6)]
+        texts.append(" ".join(sum(parts, [])) + f" own{i} " + f"{line}\n" * rng.randrange(12) + invented_words(i + 10, 20))
+    covered = {}
+    for r in repeats.repeated_passages(make_docs(texts)).collect():
+        covered.setdefault(r.doc_id, set()).update(range(r.start, r.end))
+    assert covered == shared_words(texts)
