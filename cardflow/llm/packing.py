@@ -1,9 +1,11 @@
 """Pack tokenised documents into training sequences of a fixed length.
 
 Documents are tokenised whole, each closed by an end token, and only those longer than a sequence
-are cut. Pieces are dealt to packers; each packs its own, longest first, by best fit: a bitset marks
-which amounts of free space exist, and a piece goes where the least space remains. Sequences with
-room stay open to the end, because the short pieces that fill them come last.
+are cut. Pieces are dealt to packers; each places its own one after another by best fit: a bitset marks
+which amounts of free space exist, and a piece goes where the least space remains. A fixed number of
+sequences is open at a time, and the fullest closes first. Pieces arrive in small groups of mixed lengths,
+the long ones of a group first, so that short pieces keep filling what long ones leave. Only lengths are
+packed; token ids are attached to the result.
 """
 
 from __future__ import annotations
@@ -26,8 +28,9 @@ END_TOKEN = 0
 # Sequence ids of one packer start at its number times this.
 PACKER_IDS = 1 << 40
 PIECES_PER_PACKER = 100_000
-# Far more than a packer's pieces; bounds the memory of one that very many repeated rows are dealt to.
-OPEN_SEQUENCES = 10 * PIECES_PER_PACKER
+OPEN_SEQUENCES = 2048
+# Pieces of a group, about; most of its long pieces can then stay open until short ones fill them.
+GROUP_PIECES = 2048
 
 
 def cut(length: int, size: int) -> list[tuple[int, int]]:
@@ -119,10 +122,14 @@ def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     The number of packers follows the number of pieces, so each packs about as many at any scale.
     Equal rows are separate pieces; an empty table gives an empty result.
     """
-    packers = pieces.count() // PIECES_PER_PACKER + 1
-    dealt = pieces.withColumn("packer", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(packers)))
+    count = pieces.count()
+    packers = count // PIECES_PER_PACKER + 1
+    groups = count // packers // GROUP_PIECES + 1
+    mixed = F.xxhash64("doc_id", "piece")
+    dealt = pieces.withColumn("packer", F.pmod(mixed, F.lit(packers)).cast("int"))
+    group = F.pmod(F.shiftright(mixed, 32), F.lit(groups))
     schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    return (dealt.repartition(packers, "packer").sortWithinPartitions("packer", F.desc("length"), "doc_id", "piece")
+    return (dealt.repartitionById(packers, "packer").sortWithinPartitions("packer", group, F.desc("length"), "doc_id", "piece")
             .mapInArrow(_pack(size), schema))
 
 
@@ -131,7 +138,12 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, with_ids:
 
     Null and empty texts are a single end token. Other columns of ``docs`` are ignored.
     """
-    return pack_pieces(stage(token_pieces(docs, tokenizer_dir, with_ids=with_ids), "token_pieces"))
+    pieces = token_pieces(docs, tokenizer_dir, with_ids=with_ids)
+    if not with_ids:
+        return pack_pieces(stage(pieces, "token_pieces"))
+    # Repeated rows are alike in all columns, so each piece gets a number of its own to find its ids by.
+    pieces = stage(pieces.withColumn("number", F.monotonically_increasing_id()), "token_pieces")
+    return pack_pieces(pieces.drop("ids")).join(pieces.select("number", "ids"), "number").drop("number")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
