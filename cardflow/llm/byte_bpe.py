@@ -158,22 +158,17 @@ def _decode(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column("ids").fill_null([])
-            ends = np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False))
-            begin = 0
-            while begin < batch.num_rows:
-                before = int(ends[begin - 1]) if begin else 0
-                end = max(begin + 1, int(np.searchsorted(ends, before + TOKENS_PER_QUERY, "right")))
-                ids = column.slice(begin, end - begin)
-                lengths = ids.value_lengths().to_numpy(zero_copy_only=False)
+            ids = column.flatten()
+            text = np.repeat(np.arange(batch.num_rows, dtype=np.int32), column.value_lengths().to_numpy(zero_copy_only=False))
+            parts: list[list[bytes]] = [[] for _ in range(batch.num_rows)]
+            # A text that runs over the end of a query goes on in the next one.
+            for at in range(0, len(ids), TOKENS_PER_QUERY):
+                span = slice(at, at + TOKENS_PER_QUERY)
                 found = _query(database(path), "tokens", pa.table({
-                    "text": np.repeat(np.arange(end - begin, dtype=np.int32), lengths),
-                    "pos": np.arange(lengths.sum(), dtype=np.int32), "id": ids.flatten()}), DECODE_SQL)
-                texts = [b""] * (end - begin)
-                for text, raw in zip(found.column("text").to_pylist(), found.column("bytes").to_pylist(), strict=True):
-                    texts[text] = raw
-                part = batch.slice(begin, end - begin)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], names=[*part.schema.names, "decoded"])
-                begin = end
+                    "text": text[span], "pos": np.arange(len(text[span]), dtype=np.int32), "id": ids[span]}), DECODE_SQL)
+                for row, raw in zip(found.column("text").to_pylist(), found.column("bytes").to_pylist(), strict=True):
+                    parts[row].append(raw)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(map(b"".join, parts), pa.binary())], names=[*batch.schema.names, "decoded"])
     return decode
 
 

@@ -18,6 +18,8 @@ OPEN, MIDDLE, CLOSE = "<|turn|>", "<|text|>", "<|end|>"
 # The rest of strings that mark turns in this template or in others in common use: <|, <s>, </s>,
 # <<SYS>>, <</SYS>>, [INST] and [/INST].
 CONTROL = r"(\||/?s>|<SYS>>|</SYS>>|/?INST\])"
+# The JSON reader refuses texts over 20 million characters otherwise.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
 TURNS = "array<struct<role string, text string>>"
 
 
@@ -52,8 +54,12 @@ LAYOUTS = {
 
 
 def field_paths(record: Column) -> Column:
-    """The nested field names of a JSON record in name order, whatever their scalar types."""
-    return F.regexp_replace(F.schema_of_variant(F.try_parse_json(record)), r": (?!OBJECT|ARRAY)[A-Z]+(\(\d+,\d+\))?", "")
+    """The nested field names of a JSON record in name order, whatever their scalar types.
+
+    Texts are emptied first: they don't matter here, and the parser refuses very long ones.
+    """
+    bare = F.regexp_replace(record, r'([:\[,]\s*+)"(?:[^"\\]++|\\.)*+"(?!\s*:)', '$1""')
+    return F.regexp_replace(F.schema_of_variant(F.try_parse_json(bare)), r": (?!OBJECT|ARRAY)[A-Z]+(\(\d+,\d+\))?", "")
 
 
 def canonical_turns(records: DataFrame, record: str = "record") -> DataFrame:
@@ -67,7 +73,7 @@ def canonical_turns(records: DataFrame, record: str = "record") -> DataFrame:
     for name, known in LAYOUTS.items():
         chosen = F.col("_fingerprint") == F.xxhash64(F.lit(known.paths))
         layout = F.when(chosen, F.lit(name)).otherwise(layout)
-        turns = F.when(chosen, known.turns(F.from_json(record, known.schema))).otherwise(turns)
+        turns = F.when(chosen, known.turns(F.from_json(record, known.schema, ANY_LENGTH))).otherwise(turns)
     return marked.withColumns({"layout": layout, "turns": turns}).drop("_fingerprint")
 
 

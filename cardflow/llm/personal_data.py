@@ -89,7 +89,8 @@ def _located(text: Column, kind: Kind, found: Column) -> Column:
         begin = done.at + F.length(pair["gap"])
         end = begin + F.length(pair["value"])
         span = F.struct(pair["value"].alias("value"), begin.alias("start"), end.alias("end"))
-        return F.struct(end.alias("at"), F.concat(done.spans, F.array(span)).alias("spans"))
+        # Checked here, so that a text full of numbers doesn't carry a growing list of them along.
+        return F.struct(end.alias("at"), F.when(kind.check(pair["value"]), F.concat(done.spans, F.array(span))).otherwise(done.spans).alias("spans"))
 
     def scored(span: Column) -> Column:
         before = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
@@ -98,7 +99,7 @@ def _located(text: Column, kind: Kind, found: Column) -> Column:
         return F.struct(F.lit(kind.name).alias("kind"), span["start"].alias("start"), span["end"].alias("end"),
                         F.least(score, F.lit(1.0)).alias("score"))
 
-    spans = F.filter(F.aggregate(pairs, start, walk, lambda done: done.spans), lambda s: kind.check(s["value"]))
+    spans = F.aggregate(pairs, start, walk, lambda done: done.spans)
     return F.filter(F.transform(spans, scored), lambda s: F.lit(kind.always) | (s["score"] >= MIN_SCORE))
 
 

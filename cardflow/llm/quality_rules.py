@@ -2,8 +2,8 @@
 
 Four measures of every text are summed up in mergeable quantile sketches per language and source.
 Each group's upper limit lies well above its own quantiles, so an ordinary text passes whatever is
-usual in its group; groups too small to judge use the merged sketch of all groups. Texts are then
-joined with the limits of their group. Everything is built from column functions.
+usual in its group. It is blended with the limit of all groups' merged sketch, which counts less the
+more texts a group has. Texts are then joined with the limits of their group. Everything is built from column functions.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ SYMBOLS = "[#*$%&|<>]"
 WINDOW_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
-# Groups with fewer texts use the limits of all texts together.
-MIN_GROUP = 200
+# The limits of all texts together count as much as this many texts of a group.
+GENERAL_TEXTS = 200
 # Rates per word that a text is judged by, with the least distance of a limit from the median.
 RATES = {"symbol_rate": 0.10, "line_rate": 0.05, "repeat_rate": 0.20, "length_rate": 4.0}
 SPREAD = 4.0
@@ -96,7 +96,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     judged = rated.join(own, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left")
     passes = F.lit(True)
     for name in RATES:
-        limit = F.when(F.col("_n") >= MIN_GROUP, F.col(f"{name}_limit")).otherwise(F.lit(general and general[f"{name}_limit"]))
+        own_part = F.col("_n") / (F.col("_n") + GENERAL_TEXTS)
+        limit = own_part * F.col(f"{name}_limit") + (1 - own_part) * F.lit(general and general[f"{name}_limit"])
         passes &= F.coalesce(F.col(name) <= limit, F.lit(True))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                          (~F.col("base_failed") & passes).alias("kept"))

@@ -24,6 +24,14 @@ def test_personal_data_spans(make_docs):
         4: [("ip", 0, 7), ("ip", 8, 15), ("ip", 16, 28)], 5: [], 6: [("account", 0, 27)], 7: [], 8: [("email", 0, 30004)], 9: []}
 
 
+def test_many_numbers_in_one_text(make_docs):
+    # Made-up numbers; every tenth is a phone number.
+    parts = [f"+1555{i:07d}" if i % 10 == 0 else f"{i:05d}" for i in range(20000)]
+    row = personal_data.redact(personal_data.find_personal_data(make_docs([",".join(parts)]))).first()
+    assert [s.start for s in row.found][:3] == [0, 67, 134] and len(row.found) == 2000
+    assert row.text == ",".join("[PHONE]" if i % 10 == 0 else p for i, p in enumerate(parts))
+
+
 def test_redaction(make_docs):
     rows = personal_data.redact(personal_data.find_personal_data(make_docs(["ü a@b.c, 4111111111111111.", "clean", None]))).collect()
     assert [r.text for r in rows] == ["ü [EMAIL], [CARD].", "clean", None]
@@ -49,6 +57,18 @@ def test_quality_measures_and_verdicts(make_docs):
         assert r.kept == (6 <= i < len(texts) - 1)
 
 
+def test_verdicts_change_gradually_with_group_size(spark):
+    # Texts of long invented words are usual in their own group and unlike all others.
+    def kept(size):
+        texts = [(i, invented_words(i, 30), "a", "common") for i in range(800)]
+        texts += [(1000 + i, " ".join((w * 9)[:12 + i * 37 % 50] for w in invented_words(i, 30).split()), "b", "long") for i in range(size)]
+        docs = spark.createDataFrame(texts, "doc_id long, text string, lang string, source string")
+        return quality_rules.judge_quality(docs).where("doc_id >= 1000 and kept").count() / size
+
+    shares = [kept(size) for size in (190, 199, 200, 210)]
+    assert max(shares) - min(shares) < 0.05
+
+
 def test_quality_model_on_held_out_texts(make_docs):
     # Invented texts: even numbers are plain, odd ones carry signs after each word.
     texts = [invented_words(i, 60) if i % 2 == 0 else " ".join(f"{w}!!" for w in invented_words(i, 60).split()) for i in range(300)]

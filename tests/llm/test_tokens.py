@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from cardflow.llm import byte_bpe, packing, token_counts
 
 TEXTS = [None, "", " ", "Hello world, it's 2024!\n\nñandú  über　東京", "<|endoftext|> is plain text", "a" * 700, "=" * 3000,
-         "\n" * 40000 + "end", "word " * 5000, "\U0001f600 \x00\x1c tab\t"]
+         "\n" * 40000 + "end", "word " * 5000, "long text. " * 200_000, "\U0001f600 \x00\x1c tab\t"]
 
 
 @pytest.fixture(scope="module")

@@ -57,3 +57,10 @@ def test_rows_by_turn(spark):
     rows = [(1, 1, "assistant", None), (1, 0, "user", "q"), (1, 0, "user", "q"), (2, None, None, "x")]
     digests = chat.conversation_digests(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
     assert {r.conv_id: (r.n_turns, r.loss_chars) for r in digests} == {1: (3, 0), 2: (1, 0)}
+
+
+def test_very_long_conversation(spark):
+    rows = spark.range(1).select(F.lit(1).alias("conv_id"), F.explode(F.array(*[F.struct(F.lit(i).alias("turn"), F.lit(role).alias("role"), text.alias("text"))
+        for i, (role, text) in enumerate([("user", F.lit("q")), ("assistant", F.repeat(F.lit("[INST]x"), 3_000_000))])])).alias("t")).select("conv_id", "t.*")
+    r = chat.conversation_digests(rows).first()
+    assert (r.n_turns, r.loss_chars) == (2, 21_000_000)
