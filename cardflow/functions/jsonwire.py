@@ -21,6 +21,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardflow.functions.text import whole_number
 from cardflow.schemas import WIRE_FIELDS
 
 CORRUPT_FIELD = "_corrupt_record"
@@ -30,6 +31,10 @@ _TYPED_SCHEMA = T.StructType(
 _TEXT_SCHEMA = T.StructType(
     [T.StructField(w, T.StringType()) for w, _, _ in WIRE_FIELDS]
     + [T.StructField(CORRUPT_FIELD, T.StringType())])
+# Integer fields as text, for whole numbers that are written in another way.
+_LOOSE_SCHEMA = T.StructType(
+    [T.StructField(w, T.StringType() if isinstance(t, T.IntegerType) else t) for w, _, t in WIRE_FIELDS]
+    + [T.StructField(CORRUPT_FIELD, T.StringType())])
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD, "allowSingleQuotes": "false"}
 
 _TEXT_KEYS = "|".join(re.escape(w) for w, _, t in WIRE_FIELDS if isinstance(t, T.StringType))
@@ -125,7 +130,7 @@ def malformed_reason(text: Column, prepared: Column, typed: Column) -> Column:
         .when(~corrupt & has_trailing_text(text), F.lit(REASON_SYNTAX))
         .when(~corrupt & _lenient_type(text, typed), F.lit(REASON_TYPE))
         .when(~corrupt, F.lit(None).cast("string"))
-        .when(as_text.isNull() | as_text.getField(CORRUPT_FIELD).isNotNull(), F.lit(REASON_SYNTAX))
+        .when(as_text.isNull() | as_text.getField(CORRUPT_FIELD).isNotNull() | has_trailing_text(text), F.lit(REASON_SYNTAX))
         .otherwise(F.lit(REASON_TYPE)))
 
 
@@ -145,6 +150,28 @@ def wire_columns(reason: Column, typed: Column, text: Column) -> list[Column]:
             for w, n, t in WIRE_FIELDS]
 
 
+def loose_parse(text: Column) -> Column:
+    """The wire fields of a message, with its integer fields as text."""
+    return F.from_json(prepare_text(text), _LOOSE_SCHEMA, _PARSE_OPTIONS)
+
+
+def with_whole_numbers(text: Column, loose: Column) -> Column:
+    """The typed fields of message ``text`` from its ``loose_parse``; null if a value fits its field in no way.
+
+    Integer fields may hold a whole number as a string ("7") or with zeros behind a point (1.0).
+    """
+    fits = loose.isNotNull() & loose.getField(CORRUPT_FIELD).isNull() & ~_lenient_type(text, loose)
+    fields = []
+    for wire, _, kind in WIRE_FIELDS:
+        value = loose.getField(wire)
+        if isinstance(kind, T.IntegerType):
+            number = whole_number(_literal(text, wire, value))
+            fits = fits & (value.isNull() | number.isNotNull())
+            value = number
+        fields.append(value.alias(wire))
+    return F.when(fits, F.struct(*fields))
+
+
 def encode_wire(fields: dict[str, Column]) -> Column:
     """One JSON object with the 15 wire keys in source order, nulls written as null.
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 # An optionally signed run of decimal digits, nothing else.
 _INT_PATTERN = r"^[+-]?[0-9]+\z"
+# The same, with or without a point and zeros behind it.
+_WHOLE_PATTERN = r"^([+-]?[0-9]+)(?:\.0+)?\z"
 # An optionally signed decimal number in plain notation.
 _DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
@@ -34,6 +36,12 @@ def strict_int(c: Column) -> Column:
     return F.when(s.rlike(_INT_PATTERN), s.try_cast("int"))
 
 
+def whole_number(c: Column) -> Column:
+    """Like ``strict_int``, but also with a point and zeros behind ('5411.0' is 5411)."""
+    s = strip_ws(c)
+    return F.when(s.rlike(_WHOLE_PATTERN), F.regexp_extract(s, _WHOLE_PATTERN, 1).try_cast("int"))
+
+
 def strict_double(c: Column) -> Column:
     """A plain decimal number as a double, after trimming white space; else null."""
     s = strip_ws(c)

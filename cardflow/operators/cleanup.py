@@ -120,3 +120,19 @@ def quarantined(parsed: DataFrame) -> DataFrame:
     """``quarantine`` for messages that are parsed already."""
     return (parsed.filter(F.col("malformed"))
             .select("src_partition", "src_offset", "ingest_date", "reason", "value"))
+
+
+def repaired_messages(quarantined: DataFrame) -> DataFrame:
+    """``quarantine`` rows read again, with whole numbers in integer fields however they are written.
+
+    Columns: src_partition, src_offset, ingest_date, reason, repaired, then user_id ... is_fraud, which are
+    null when the message has any other fault.
+    """
+    keep = [*_LINEAGE, "reason"]
+    # Only a value of the wrong type can be repaired; other messages are not parsed again.
+    text = F.when(F.col("reason") == jsonwire.REASON_TYPE, jsonwire.decode_payload(F.col("value")))
+    decoded = quarantined.select(*keep, text.alias("_text"))
+    loose = computed_once(decoded.select(*keep, "_text", jsonwire.loose_parse(F.col("_text")).alias("_loose")))
+    typed = computed_once(loose.select(*keep, "_text", jsonwire.with_whole_numbers(F.col("_text"), F.col("_loose")).alias("_typed")))
+    fault = F.when(F.col("_typed").isNull(), F.col("reason"))
+    return typed.select(*keep, fault.isNull().alias("repaired"), *jsonwire.wire_columns(fault, F.col("_typed"), F.col("_text")))
