@@ -287,7 +287,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     spans = repeated_passages(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     passages = stage(docs.select("doc_id", "text").join(spans, "doc_id")
                      .mapInArrow(_passage_rows, "passage long, doc_id long, start int"), "passages")
-    first = passages.groupBy("passage").agg(F.min("doc_id").alias("first_id"))
+    # Written first, so that the join reads plain tables on both sides and Spark can split a very common passage.
+    first = stage(passages.groupBy("passage").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+                  .where("first_id <> last_id").drop("last_id"), "first_passages")
     later = (passages.join(first, "passage").where("doc_id <> first_id")
              .select("doc_id", "start", (F.col("start") + MIN_WORDS).alias("end")))
     cuts = merged_spans(later).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts"))
