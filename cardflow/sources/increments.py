@@ -1,6 +1,7 @@
-"""A result kept up to date by increments, each covering a range of the warehouse table's identities.
+"""A result kept up to date by increments, each covering a range of numbers that only grow.
 
-Loads number new rows upwards, so the identity also tells what a stored result has seen. Every increment
+For results that follow the warehouse table these are its identities: loads number new rows upwards, so the
+identity also tells what a stored result has seen. For streams they are the batches. Every increment
 is a folder named by the range it covers ('first-last'); it gets the name in one step, when it is complete.
 A reader follows the chain of ranges from 0. An update that failed left no name, and is simply repeated;
 one that is repeated after it succeeded finds nothing left to add. A merged increment that starts at 0
@@ -38,12 +39,12 @@ class Increments:
         return out
 
     def seen(self) -> int:
-        """The largest identity that the increments cover; 0 if there are none."""
+        """The largest number that the increments cover; 0 if there are none."""
         return max((last for _, last in self.chain()), default=0)
 
-    def read(self) -> DataFrame:
-        """The rows of all increments in the chain."""
-        paths = [f"{self.root}/{first}-{last}" for first, last in self.chain()]
+    def read(self, chain: list[tuple[int, int]] | None = None) -> DataFrame:
+        """The rows of all increments in the chain, by default as it is now."""
+        paths = [f"{self.root}/{first}-{last}" for first, last in (self.chain() if chain is None else chain)]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
 
     def _add(self, rows: DataFrame, first: int, last: int) -> None:
@@ -51,6 +52,11 @@ class Increments:
         rows.write.parquet(draft)
         self._store.move(draft, f"{self.root}/{first}-{last}")
 
+    def add(self, rows: DataFrame, first: int, last: int) -> None:
+        """Add an increment from ``first`` to ``last``, unless a run before a restart already did."""
+        if self.seen() < last:
+            self._add(rows, first, last)
+
     def follow(self, table: DataFrame, summarise: Callable[[DataFrame], DataFrame]) -> int:
         """Add an increment for the rows that ``table`` gained since; returns the largest identity seen."""
         seen = self.seen()
@@ -63,6 +69,7 @@ class Increments:
         return last
 
     def merge(self, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Write one increment in place of the whole chain."""
-        if len(self.chain()) > 1:
-            self._add(combine(self.read()), 0, self.seen())
+        """Write one increment in place of the whole chain. Those that others add meanwhile follow it."""
+        chain = self.chain()
+        if len(chain) > 1:
+            self._add(combine(self.read(chain)), 0, chain[-1][1])

@@ -8,9 +8,9 @@
   daily load, with malformed messages set aside in the same pass.
 * ``start_quarantine``: an append-only table of the messages that do not parse.
 * ``start_changelog``: a running aggregation with no watermark (transaction dates are
-  historical, so no group may be closed early). Each trigger appends the groups it changed,
-  tagged with the batch id, to a changelog table; ``latest`` reads the current value of
-  every group. A retried batch rewrites identical rows, so the result does not change.
+  historical, so no group may be closed early). Each trigger stores the groups it changed in a
+  changelog, which is merged into a snapshot from time to time; ``latest`` reads the current value
+  of every group. A retried batch adds nothing if its changes are stored already.
 * ``start_warehouse_stream``: validated rows appended to the warehouse table per trigger,
   skipping messages already present, numbered after the table's current maximum identity.
 
@@ -33,6 +33,7 @@ from cardflow.schemas import LANDED_CSV_HEADER, LANDING_COLUMNS
 from cardflow.session import work_dir
 from cardflow.sources import landing_area
 from cardflow.sources import warehouse as wh
+from cardflow.sources.increments import Increments
 
 
 def _trigger(writer, trigger: dict | None):
@@ -123,24 +124,46 @@ def start_passthrough(messages: DataFrame, path: str, checkpoint: str,
     return _trigger(writer, trigger).start()
 
 
-def start_changelog(aggregated: DataFrame, changelog_path: str, checkpoint: str,
-                    trigger: dict | None = None) -> StreamingQuery:
-    """Run a streaming aggregation in update mode, appending changed groups per trigger."""
+def changelog(aggregated: DataFrame, path: str) -> Increments:
+    """The stored changes of a running aggregation: one increment per trigger, or merged ones."""
+    schema = T.StructType([*aggregated.schema, T.StructField("_batch_id", T.LongType())])
+    return Increments(aggregated.sparkSession, path, schema)
+
+
+def start_changelog(aggregated: DataFrame, keys: list[str], path: str, checkpoint: str,
+                    trigger: dict | None = None, merge_after: int | None = 16) -> StreamingQuery:
+    """Run a streaming aggregation in update mode, storing the groups that each trigger changed.
+
+    After ``merge_after`` increments they become one snapshot of all groups, so a reader takes that and
+    the few changes after it. With None the stream never merges, and another job calls ``merge_changelog``.
+    """
+    log = changelog(aggregated, path)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("_batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("append").parquet(changelog_path))
+        log.add(batch.withColumn("_batch_id", F.lit(batch_id).cast("bigint")), batch_id, batch_id + 1)
+        if merge_after and len(log.chain()) > merge_after:
+            merge_changelog(log, keys)
 
     writer = (aggregated.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, trigger).start()
 
 
-def latest(spark: SparkSession, changelog_path: str, keys: list[str]) -> DataFrame:
-    """The current value of every group in a changelog: its row from the highest batch."""
-    log = spark.read.parquet(changelog_path)
-    values = [c for c in log.columns if c not in keys and c != "_batch_id"]
-    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch_id")).alias("_v"))
-    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+def _newest(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """Each group's row from its highest batch."""
+    values = [c for c in changes.columns if c not in keys]
+    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch_id")).alias("_v"))
+    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(changes.columns)
+
+
+def merge_changelog(log: Increments, keys: list[str]) -> None:
+    """Put one snapshot in place of all stored changes; the stream may go on and readers may read meanwhile."""
+    log.merge(lambda changes: _newest(changes, keys))
+
+
+def latest(log: Increments, keys: list[str]) -> DataFrame:
+    """The current value of every group in a changelog; no rows before the first trigger."""
+    return _newest(log.read(), keys).drop("_batch_id")
 
 
 def start_warehouse_stream(messages: DataFrame, rates: DataFrame, table_path: str, rejected_path: str,
