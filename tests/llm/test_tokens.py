@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from cardflow.llm import byte_bpe, packing, token_counts
+from cardflow.llm import byte_bpe, packing, token_counts, tokenizer
 
 TEXTS = [None, "", " ", "Hello world, it's 2024!\n\nñandú  über　東京", "<|endoftext|> is plain text", "a" * 700, "=" * 3000,
          "\n" * 40000 + "end", "word " * 5000, "long text. " * 200_000, "\U0001f600 \x00\x1c tab\t"]
@@ -23,11 +23,29 @@ def ids():
 
 
 def test_encode_and_decode(make_docs, ids):
-    rows = byte_bpe.decode_ids(byte_bpe.encode_texts(make_docs(TEXTS))).collect()
+    docs = make_docs(TEXTS)
+    rows = byte_bpe.decode_ids(byte_bpe.encode_texts(docs)).collect()
+    assert sorted(rows) == sorted(byte_bpe.round_trip(docs).collect())
     assert {r.doc_id: r.ids for r in rows} == dict(enumerate(ids))
     assert {r.doc_id: bytes(r.decoded).decode() for r in rows} == {i: t or "" for i, t in enumerate(TEXTS)}
 
 
+def test_characters_of_every_kind_split_alike():
+    # Made up: every character up to U+FFFF in a random order, once more with one beyond it.
+    random = np.random.default_rng(7)
+    characters = [chr(c) for c in range(0x10000) if not 0xD800 <= c < 0xE000]
+    text = "".join(random.permutation(characters + list(" \n's'll'RE'd\t") * 2000))
+    assert [*tokenizer.split_text(text + "x"), " \U0001f600"] == tokenizer.split_text(text + "x \U0001f600")
+
+
+def test_many_long_pieces(make_docs):
+    random = np.random.default_rng(8)
+    texts = [" ".join("".join(random.choice(list("acgt"), n)) for n in random.integers(200, 1100, 60)) for _ in range(4)]
+    coder = tokenizer.encoding(tokenizer.rank_file())
+    assert {r.doc_id: r.ids for r in byte_bpe.encode_texts(make_docs(texts)).collect()} == {
+        i: coder.encode_ordinary(text) for i, text in enumerate(texts)}
+
+
 def test_sections_add_up(make_docs, ids):
     rows = token_counts.section_token_counts(make_docs(TEXTS)).collect()
     for i, text in enumerate(TEXTS):
