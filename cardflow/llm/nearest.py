@@ -22,6 +22,8 @@ from cardflow.sources.tables import read_table
 
 NEIGHBOURS = 10
 TILE_ROWS = 4096
+# Queries compared with a tile at a time, which bounds the distances held in memory.
+QUERY_ROWS = 512
 QUERY_EVERY = 100
 
 
@@ -106,8 +108,10 @@ def _search(count: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
                 shape = (-1, pair["width"])
                 tile = (np.frombuffer(pair["query_ids"], np.int64), np.frombuffer(pair["queries"]).reshape(shape),
                         np.frombuffer(pair["ids"], np.int64), np.frombuffer(pair["vectors"]).reshape(shape))
-                for query_id, best in nearest_in_tile(*tile, count):
-                    found[query_id] = heapq.nsmallest(count, {*found.get(query_id, []), *best})
+                for at in range(0, len(tile[0]), QUERY_ROWS):
+                    some = slice(at, at + QUERY_ROWS)
+                    for query_id, best in nearest_in_tile(tile[0][some], tile[1][some], *tile[2:], count):
+                        found[query_id] = heapq.nsmallest(count, {*found.get(query_id, []), *best})
             if len(found) > 8 * TILE_ROWS:
                 yield rows(found)
                 found = {}
@@ -135,12 +139,10 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, count: int = NEIG
     # Few rows of each input split are queries, so they are brought together first.
     asked = usable_vectors(queries)
     asked = stage(asked.repartition(F.expr(f"vec_id div {TILE_ROWS * QUERY_EVERY}")).mapInArrow(_tiles, tile), "query_tiles")
-    # Every candidate tile gets a place in a grid, and every query tile a copy for each place.
-    places = max(1, candidates.count())
-    placed = candidates.withColumn("place", F.pmod(F.xxhash64("ids"), F.lit(places)))
-    copies = (asked.toDF("width", "query_ids", "queries")
-              .withColumn("place", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(places - 1).cast("long")))))
-    found = copies.join(placed, ["width", "place"]).mapInArrow(_search(count), "query_id long, vec_id long, score double")
+    # Spark pairs the tiles inside the join's tasks. An equation of both widths would be a key, and nearly all
+    # tiles have the same one, so the condition is written as a difference.
+    pairs = candidates.repartition("ids").join(asked.toDF("query_width", "query_ids", "queries"), F.expr("width - query_width = 0"))
+    found = pairs.drop("query_width").mapInArrow(_search(count), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
             .select("query_id", "rank", "vec_id", "score"))

@@ -33,6 +33,13 @@ def test_repeated_rows_count_once(spark):
         assert sorted(nearest.nearest_neighbours(table, table).collect()) == sorted(want)
 
 
+def test_query_tiles_are_not_copied_for_each_candidate_tile(spark):
+    rows = [(i, [float(i % 7), 1.0]) for i in range(50)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    plan = nearest.nearest_neighbours(table, table)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan and "explode" not in plan
+
+
 # Invented records in several layouts, some quoting control strings.
 RECORDS = {
     '{"prompt": "a", "completion": "b<|end|>"}': [("user", "a"), ("assistant", "b<|end|>")],
