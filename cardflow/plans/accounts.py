@@ -9,10 +9,13 @@ from cardflow.config import DEFAULT_SETTINGS, RunSettings
 from cardflow.operators import cleanup, loading, reports, validate
 from cardflow.plans import inputs
 from cardflow.schemas import FIELD_NAMES, USD_SUM_TYPE, VND_SUM_TYPE
+from cardflow.session import work_dir
 from cardflow.sources import warehouse as wh
 from cardflow.sources.tables import WAREHOUSE_TXN, read_table, table_path
 
 CARD = ["user_id", "card"]
+# What a case file needs of each transaction.
+CASE_COLUMNS = [*loading.LINEAGE, *CARD, "txn_date", "txn_time", "amount_usd", "merchant_name", "is_fraud"]
 
 
 def _usd(value: Column) -> Column:
@@ -70,13 +73,23 @@ def _before(rows: DataFrame, keys: list[str], sums: dict[str, Column]) -> DataFr
 
 
 def fraud_cases(rows: DataFrame) -> DataFrame:
-    """Every fraudulent row of cleaned transactions with what the same card did before it."""
+    """Every fraudulent row of cleaned transactions with what the same card did before it.
+
+    ``rows`` is read several times and should be materialised. Only cards, and merchants of a card, that have
+    a fraud are added up.
+    """
     clean, fraud = (F.col("is_fraud") == flag for flag in ("No", "Yes"))
     txns = clean.cast("long")
-    card = _before(rows, CARD, {"txns": txns, "usd": F.when(clean, F.col("amount_usd")).otherwise(0), "frauds": fraud.cast("long")})
-    merchant = _before(rows, [*CARD, "merchant_name"], {"txns": txns}).withColumnRenamed("txns", "same_merchant").drop("last_txn_date")
-    cases = rows.filter(fraud).join(card, [*CARD, "txn_date", "txn_time"]).join(merchant, [*CARD, "merchant_name", "txn_date", "txn_time"])
-    return cases.select("src_partition", "src_offset", *CARD, "txn_date", "txn_time", "amount_usd", "merchant_name",
+    cases = rows.filter(fraud)
+
+    def concerned(keys: list[str]) -> DataFrame:
+        return rows.join(cases.select(*keys).distinct(), keys, "left_semi")
+
+    card = _before(concerned(CARD), CARD, {"txns": txns, "usd": F.when(clean, F.col("amount_usd")).otherwise(0), "frauds": fraud.cast("long")})
+    at_merchant = [*CARD, "merchant_name"]
+    merchant = _before(concerned(at_merchant), at_merchant, {"txns": txns}).withColumnRenamed("txns", "same_merchant").drop("last_txn_date")
+    judged = cases.join(card, [*CARD, "txn_date", "txn_time"]).join(merchant, [*at_merchant, "txn_date", "txn_time"])
+    return judged.select("src_partition", "src_offset", *CARD, "txn_date", "txn_time", "amount_usd", "merchant_name",
                         F.col("txns").alias("earlier_txns"), _usd(F.col("usd")).alias("earlier_usd"), "last_txn_date",
                         "same_merchant", F.col("frauds").alias("earlier_frauds"))
 
@@ -96,7 +109,11 @@ def fraud_case_file(spark: SparkSession, tables_dir: str, settings: RunSettings
     parsed = cleanup.parsed_messages(inputs.messages(spark, tables_dir), settings.zone)
     flagged = parsed.filter(~F.col("malformed") & F.col("is_fraud").isin("Yes", "No")).select(*FIELD_NAMES, *loading.LINEAGE, "ingest_date")
     rated = cleanup.attach_rate(flagged, inputs.daily_rates(spark, tables_dir, settings))
-    return fraud_cases(validate.accepted_rows(cleanup.normalised(rated)))
+    accepted = validate.accepted_rows(cleanup.normalised(rated)).select(*CASE_COLUMNS)
+    # Written once, so that each message is parsed once for all the sums.
+    staging = work_dir(spark, "flagged_transactions")
+    accepted.write.parquet(staging)
+    return fraud_cases(spark.read.schema(accepted.schema).parquet(staging))
 
 
 CARD_MONTHLY_STATEMENT_SQL = """

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardflow.config import RunSettings
-from cardflow.plans import ingest, inputs, loads
+from cardflow.plans import accounts, ingest, inputs, loads
 from cardflow.plans import warehouse as jobs
 from cardflow.session import work_dir
 from tests.conftest import SPAN
@@ -57,3 +57,11 @@ def test_payload_parse_is_not_copied_into_filters(spark, tables):
     plan = inputs.accepted_transactions(spark, tables, SETTINGS)._jdf.queryExecution().optimizedPlan().toString()
     filters = [line for line in plan.splitlines() if "Filter" in line]
     assert not any("from_json" in line for line in filters)
+
+
+def test_messages_of_a_case_file_are_parsed_once(spark, small_dir):
+    def parses(df):
+        return "from_json" in df._jdf.queryExecution().optimizedPlan().toString()
+
+    assert parses(inputs.clean_transactions(spark, small_dir))
+    assert not parses(accounts.fraud_case_file(spark, small_dir))
