@@ -73,7 +73,8 @@ def is_one_document(text: Column) -> Column:
 def has_trailing_text(text: Column) -> Column:
     """True when more text follows the message's first JSON value."""
     # Almost every payload has one closing brace, at its end; only the others are read again.
-    return F.when(F.locate("}", text) == F.length(text), F.lit(False)).otherwise(~is_one_document(text))
+    one_brace = text.endswith("}") & ~F.substring(text, F.lit(1), F.length(text) - 1).contains("}")
+    return F.when(one_brace, F.lit(False)).otherwise(~is_one_document(text))
 
 
 def _non_text_field(text: Column) -> Column:
@@ -89,7 +90,7 @@ def _non_text_field(text: Column) -> Column:
 
 def prepare_text(text: Column) -> Column:
     """Message text with bare NaN tokens of the text fields rewritten to null."""
-    return F.regexp_replace(text, _BARE_NAN_IN_TEXT_FIELD, "$1null")
+    return F.when(text.contains("NaN"), F.regexp_replace(text, _BARE_NAN_IN_TEXT_FIELD, "$1null")).otherwise(text)
 
 
 def typed_parse(prepared: Column) -> Column:
@@ -101,12 +102,15 @@ def _lenient_type(text: Column, typed: Column) -> Column:
     """True when Spark's parser accepted a value the wire format does not allow: a boolean,
     object or array in a text field, or a JSON string in the zip field.
 
-    Plain substring searches on the raw text (for 'true', 'false', an inner '{' or a '[') and
-    a non-finite zip pick the few rows that could hold such a value; only those are matched
-    against the exact pattern.
+    The parser writes such a value into the text field as 'true', 'false', '{...' or '[...'. These and
+    a non-finite zip pick the few rows that could hold one; only those are matched against the
+    exact pattern.
     """
-    maybe_text = (text.contains("true") | text.contains("false") | (F.locate("{", text, 2) > 0)
-                  | text.contains("["))
+    maybe_text = F.lit(False)
+    for wire, _, kind in WIRE_FIELDS:
+        if isinstance(kind, T.StringType):
+            value = typed.getField(wire)
+            maybe_text = maybe_text | value.isin("true", "false") | value.startswith("{") | value.startswith("[")
     zip_value = typed.getField("Zip")
     odd_zip = F.coalesce(F.isnan(zip_value) | (F.abs(zip_value) == F.lit(float("inf"))), F.lit(False))
     return (F.when(maybe_text, F.when(text.rlike(_NON_TEXT_IN_TEXT_FIELD), _non_text_field(text))
@@ -144,12 +148,17 @@ def _literal(text: Column, wire: str, parsed: Column) -> Column:
     return F.when(parsed.rlike(_REWRITTEN_NUMBER), F.coalesce(F.nullif(written, F.lit("")), parsed)).otherwise(parsed)
 
 
-def wire_columns(reason: Column, typed: Column, text: Column) -> list[Column]:
-    """The 15 typed fields of message ``text`` under their column names; all null when ``reason`` is set."""
-    return [F.when(reason.isNull(), _literal(text, w, typed.getField(w)) if isinstance(t, T.StringType) else typed.getField(w)).alias(n)
+def wire_fields(typed: Column, text: Column) -> list[Column]:
+    """The 15 typed fields of the parsed message ``text`` under their column names."""
+    return [(_literal(text, w, typed.getField(w)) if isinstance(t, T.StringType) else typed.getField(w)).alias(n)
             for w, n, t in WIRE_FIELDS]
 
 
+def wire_columns(reason: Column, typed: Column, text: Column) -> list[Column]:
+    """``wire_fields``, all null when ``reason`` is set."""
+    return [F.when(reason.isNull(), field).alias(n) for field, (_, n, _) in zip(wire_fields(typed, text), WIRE_FIELDS, strict=True)]
+
+
 def loose_parse(text: Column) -> Column:
     """The wire fields of a message, with its integer fields as text."""
     return F.from_json(prepare_text(text), _LOOSE_SCHEMA, _PARSE_OPTIONS)

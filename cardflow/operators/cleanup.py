@@ -42,17 +42,25 @@ def parsed_messages(messages: DataFrame, zone: str = "UTC") -> DataFrame:
     decoded = decoded_messages(messages, zone)
     prepared = decoded.select(*keep, "json_value",
                               jsonwire.prepare_text(F.col("json_value")).alias("_prepared"))
-    # The parse and the reason each sit in a one-element explode: filters on them cannot be pushed
-    # below a generator, so each payload is judged once instead of again inside every later filter.
-    typed = prepared.select(*keep, "json_value", "_prepared",
-                            F.explode(F.array(jsonwire.typed_parse(F.col("_prepared")))).alias("_typed"))
-    judged = typed.select(*keep, "_typed", F.explode(F.array(jsonwire.malformed_reason(
-        F.col("json_value"), F.col("_prepared"), F.col("_typed")))).alias("reason"))
+    # The parse and the reason each pass a one-element explode: filters on them cannot be pushed below a
+    # generator, so each payload is judged once instead of again inside every later filter. They are computed
+    # before it, since a generator doesn't compile what it computes itself.
+    typed = _settled(prepared.withColumn("_typed", jsonwire.typed_parse(F.col("_prepared"))), "_typed")
+    text = F.col("value").cast("string")
+    judged = _settled(typed.select(
+        *keep, jsonwire.malformed_reason(F.col("json_value"), F.col("_prepared"), F.col("_typed")).alias("reason"),
+        *jsonwire.wire_fields(F.col("_typed"), text)), "reason")
     return judged.select(
         *keep,
         F.col("reason").isNotNull().alias("malformed"),
         "reason",
-        *jsonwire.wire_columns(F.col("reason"), F.col("_typed"), F.col("value").cast("string")))
+        *[F.when(F.col("reason").isNull(), F.col(n)).alias(n) for n in FIELD_NAMES])
+
+
+def _settled(df: DataFrame, column: str) -> DataFrame:
+    """``df`` with ``column`` passed through a generator, so that no filter repeats its expression."""
+    others = [c for c in df.columns if c != column]
+    return df.select(*others, F.explode(F.array(column)).alias(column))
 
 
 def attach_rate(df: DataFrame, rates: DataFrame) -> DataFrame:
@@ -76,14 +84,13 @@ def normalised(parsed: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> Dat
     Output columns: the landing columns, rate and rate_source, then the ``keep`` columns.
     The rules' results are computed once, so validation filters do not repeat them.
     """
-    amount = F.col("amount")
-    amount_usd = money.parse_usd(amount)
-    return computed_once(parsed.select(
+    amount, amount_usd = F.col("amount"), F.col("amount_usd")
+    return computed_once(parsed.withColumn("amount_usd", money.parse_usd(amount)).select(
         "user_id", "card", "year", "month", "day",
         calendar.make_txn_date(F.col("year"), F.col("month"), F.col("day")).alias("txn_date"),
         calendar.normalize_time(F.col("time")).alias("txn_time"),
         "amount",
-        amount_usd.alias("amount_usd"),
+        "amount_usd",
         money.convert_to_vnd(amount, amount_usd, F.col("rate")).alias("amount_vnd"),
         "use_chip", "merchant_name", "merchant_city",
         cleaning.default_state(cleaning.scrub_nan(F.col("merchant_state"))).alias("merchant_state"),

@@ -11,9 +11,15 @@ from cardflow.schemas import MAX_LENGTHS, NOT_NULL_COLUMNS
 def refusal_reasons() -> Column:
     """'null_<column>' for each missing required value, then 'long_<column>' for each text
     longer than its limit (in code points), in table order. Empty when the row is accepted."""
+    fine = F.lit(True)
+    for c in NOT_NULL_COLUMNS:
+        fine = fine & F.col(c).isNotNull()
+    for c, limit in MAX_LENGTHS:
+        fine = fine & F.coalesce(F.char_length(F.col(c)) <= limit, F.lit(True))
     checks = [F.when(F.col(c).isNull(), F.lit(f"null_{c}")) for c in NOT_NULL_COLUMNS]
     checks += [F.when(F.char_length(F.col(c)) > limit, F.lit(f"long_{c}")) for c, limit in MAX_LENGTHS]
-    return F.array_compact(F.array(*checks))
+    # Most rows are accepted; only for the others is the list put together.
+    return F.when(fine, F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*checks)))
 
 
 def validate_rows(df: DataFrame) -> DataFrame:

@@ -59,6 +59,14 @@ def test_payload_parse_is_not_copied_into_filters(spark, tables):
     assert not any("from_json" in line for line in filters)
 
 
+def test_message_checks_are_compiled(spark, tables):
+    # What a generator computes itself is interpreted for every message.
+    plan = inputs.accepted_transactions(spark, tables, SETTINGS)._jdf.queryExecution().optimizedPlan().toString()
+    generators = [line for line in plan.splitlines() if "Generate explode" in line]
+    assert generators
+    assert not any("from_json" in line or "CASE WHEN" in line for line in generators)
+
+
 def test_messages_of_a_case_file_are_parsed_once(spark, small_dir):
     def parses(df):
         return "from_json" in df._jdf.queryExecution().optimizedPlan().toString()
