@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from cardflow.functions.jsonwire import is_one_document
 from cardflow.schemas import FALLBACK_RATE, RATE_TYPE
+from cardflow.session import work_dir
 
 _CORRUPT = "_corrupt_record"
 _OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
@@ -73,6 +74,13 @@ def rate_table(rate_docs: DataFrame, first_day: dt.date, last_day: dt.date) -> D
         F.when(F.col("_rate").isNotNull(), F.lit("document")).otherwise(F.lit("fallback")).alias("source"))
 
 
+def stored(rates: DataFrame) -> DataFrame:
+    """A daily rate table written once and read back, so that the triggers of a stream don't each work it out anew."""
+    spark, path = rates.sparkSession, work_dir(rates.sparkSession, "daily_rates")
+    rates.coalesce(1).write.parquet(path)
+    return spark.read.schema(rates.schema).parquet(path)
+
+
 def rate_coverage(rate_docs: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
     """Per date of the span: documents, usable ones, distinct usable rates and the rate source."""
     spark = rate_docs.sparkSession

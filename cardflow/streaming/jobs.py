@@ -34,6 +34,7 @@ from cardflow.session import work_dir
 from cardflow.sources import landing_area
 from cardflow.sources import warehouse as wh
 from cardflow.sources.increments import Increments
+from cardflow.sources.rates import stored
 
 
 def _trigger(writer, trigger: dict | None):
@@ -48,7 +49,7 @@ def _in_files(rows: DataFrame, files: int | None) -> DataFrame:
 def start_landing(messages: DataFrame, rates: DataFrame, landing_path: str, checkpoint: str,
                   zone: str = "UTC", files_per_trigger: int | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Append each trigger's cleaned rows to the landing table, partitioned by ingest_date."""
-    rows = cleanup.clean_transactions(messages, rates, zone).select(*LANDING_COLUMNS)
+    rows = cleanup.clean_transactions(messages, stored(rates), zone).select(*LANDING_COLUMNS)
     writer = (_in_files(rows, files_per_trigger).writeStream.format("parquet")
               .outputMode("append").partitionBy("ingest_date")
               .option("checkpointLocation", checkpoint).option("path", landing_path))
@@ -78,7 +79,7 @@ def start_csv_landing(messages: DataFrame, rates: DataFrame, landing_path: str,
     trigger's files exactly once; quoted fields escape quotes with a backslash, an empty
     text is written as "" and a missing value as an empty field.
     """
-    rows = landed_csv_columns(cleanup.clean_transactions(messages, rates, zone))
+    rows = landed_csv_columns(cleanup.clean_transactions(messages, stored(rates), zone))
     writer = (_in_files(rows, files_per_trigger).writeStream.format("csv")
               .option("header", "true").option("ignoreLeadingWhiteSpace", "false")
               .option("ignoreTrailingWhiteSpace", "false").outputMode("append").partitionBy("ingest_date")
@@ -93,7 +94,7 @@ def start_landing_area(messages: DataFrame, rates: DataFrame, root: str, quarant
     Each trigger parses its messages once for both. A trigger that is repeated after a failure replaces its
     own quarantine rows and lands its parts once; the daily load reads the folders under ``root``.
     """
-    parsed = cleanup.parsed_messages(messages, zone)
+    parsed, rates = cleanup.parsed_messages(messages, zone), stored(rates)
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
         staging = work_dir(batch.sparkSession, f"landing_batch_{batch_id}")
@@ -174,7 +175,7 @@ def start_warehouse_stream(messages: DataFrame, rates: DataFrame, table_path: st
     message is already in the table are skipped, so a retried trigger adds nothing; the rest
     are numbered after the table's current maximum in (src_partition, src_offset) order.
     """
-    checked = validate.validate_rows(cleanup.clean_transactions(messages, rates, zone))
+    checked = validate.validate_rows(cleanup.clean_transactions(messages, stored(rates), zone))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

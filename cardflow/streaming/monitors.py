@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 from cardflow.operators import cleanup, reports, validate
 from cardflow.plans.inputs import outcomes_of
+from cardflow.sources.rates import stored
 
 
 def daily_user_spend(messages: DataFrame, rates: DataFrame, zone: str = "UTC") -> DataFrame:
     """Per (txn_date, user_id): count and exact sums of accepted transactions, as a stream."""
-    accepted = validate.accepted_rows(cleanup.clean_transactions(messages, rates, zone))
+    accepted = validate.accepted_rows(cleanup.clean_transactions(messages, stored(rates), zone))
     return reports.daily_user_spend(accepted)
 
 
 def audit(messages: DataFrame, rates: DataFrame, zone: str = "UTC") -> DataFrame:
     """Per ingest_date: the audit counts, as a stream."""
-    return reports.audit_counts(outcomes_of(messages, rates, zone))
+    return reports.audit_counts(outcomes_of(messages, stored(rates), zone))
 
 
 def hourly_volume(messages: DataFrame, zone: str = "UTC") -> DataFrame:

@@ -10,8 +10,8 @@ from decimal import Decimal
 import pytest
 
 from cardflow.config import RunSettings
-from cardflow.plans import steps
-from cardflow.sources.rates import extract_rates
+from cardflow.plans import inputs, steps
+from cardflow.sources.rates import extract_rates, stored
 from tests import rules_model as model
 from tests.conftest import SPAN, data_root, read_rows
 
@@ -62,3 +62,10 @@ def test_rate_document_edge_cases(spark):
     df = spark.createDataFrame(rows, "rate_date date, fetched_at timestamp, doc string")
     got = [r.vnd for r in extract_rates(df).orderBy("fetched_at").collect()]
     assert got == [Decimal("25432.500000"), None, None, None, Decimal("25432.123457"), None, None]
+
+
+def test_stream_triggers_do_not_work_out_the_rates(spark, small_dir):
+    rates = inputs.daily_rates(spark, small_dir)
+    kept = stored(rates)
+    assert sorted(kept.collect()) == sorted(rates.collect())
+    assert "from_json" not in kept._jdf.queryExecution().optimizedPlan().toString()
