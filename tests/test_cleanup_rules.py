@@ -130,3 +130,12 @@ def test_one_document_per_message(spark):
     df = spark.createDataFrame(rows, "partition int, offset bigint, value binary, timestamp timestamp")
     got = {bytes(r.value): r.reason for r in cleanup.parsed_messages(df).collect()}
     assert got == reasons
+
+
+def test_bare_nan_of_text_fields_only(spark):
+    # Made-up texts in the old producer's spelling.
+    gap = " \t\n" * 500
+    texts = {'{"Errors?": NaN, "Zip": NaN}': '{"Errors?": null, "Zip": NaN}', '{"MCC":NaN,"Merchant State":NaN}': '{"MCC":NaN,"Merchant State":null}',
+             f'{{"Time"{gap}:{gap}NaN{gap}}}': f'{{"Time"{gap}:{gap}null{gap}}}', '{"Amount": NaNs, "Time": "NaN"}': '{"Amount": NaNs, "Time": "NaN"}'}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", jsonwire.prepare_text(F.col("t"))).collect()
+    assert {r[0]: r[1] for r in rows} == texts

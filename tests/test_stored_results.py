@@ -9,6 +9,7 @@ import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cardflow.operators import cleanup, offset_runs, reports
@@ -68,6 +69,17 @@ def test_statistic_follows_the_table(spark, monkeypatch):
     assert len(statistic.chain()) <= 2 and statistic.seen() == 11
 
 
+def test_catch_up_appends_days_without_writing_rows_again(spark, monkeypatch):
+    work, days = work_dir(spark, "test_append_days"), [DAY + dt.timedelta(days=n) for n in range(3)]
+    wh.write_warehouse(spark.createDataFrame([txn(1)], WAREHOUSE_SCHEMA), f"{work}/table")
+    candidates = spark.createDataFrame([txn(0, 10 + n, day=day) for n, day in enumerate(days)], WAREHOUSE_SCHEMA).drop("transaction_id")
+    with monkeypatch.context() as no_writes:
+        jobs.catch_up(spark, candidates, f"{work}/table", f"{work}/stage", days,
+                      lambda _: no_writes.setattr(DataFrameWriter, "parquet", lambda *_: 1 / 0))
+    held = wh.read_warehouse(spark, f"{work}/table").select("transaction_id", "src_offset", "ingest_date")
+    assert rows_of(held) == [(1, 1, DAY), *[(2 + n, 10 + n, day) for n, day in enumerate(days)]]
+
+
 def test_indexed_load_fills_the_gap_after_a_failure(spark):
     work = work_dir(spark, "test_index")
     table, index = f"{work}/table", increments.Increments(spark, f"{work}/index", offset_runs.RUNS_SCHEMA)
