@@ -17,6 +17,7 @@ from cardflow.operators import cleanup
 from cardflow.plans import inputs
 from cardflow.schemas import LANDING_COLUMNS, LANDING_SCHEMA
 from cardflow.session import work_dir
+from cardflow.sources.files import Store
 
 
 def land(rows: DataFrame, path: str, mode: str = "append", files_per_day: int | None = None) -> None:
@@ -73,16 +74,19 @@ def compact(spark: SparkSession, landing_path: str, target_path: str, days: list
 
 
 def replace_days(rows: DataFrame, path: str, days: list[dt.date]) -> None:
-    """Let the table at ``path`` (by ingest_date) hold just ``rows`` on ``days``, also on those without any."""
-    spark = rows.sparkSession
-    staging = work_dir(spark, "replaced_days")
-    rows.filter(F.col("ingest_date").isin(days)).write.partitionBy("ingest_date").parquet(staging)
-    staged = spark.read.schema(rows.schema).parquet(staging)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ingest_date").parquet(path))
-    filled = {r.ingest_date for r in staged.select("ingest_date").distinct().collect()}
-    for day in set(days) - filled:
-        nothing = spark.createDataFrame([], rows.drop("ingest_date").schema)
-        nothing.write.mode("overwrite").parquet(f"{path}/ingest_date={day}")
+    """Let the table at ``path`` (by ingest_date) hold just ``rows`` on ``days``, also on those without any.
+
+    ``rows`` may come from the table itself: its days keep their files until all new ones are written.
+    """
+    spark, store = rows.sparkSession, Store(rows.sparkSession, path)
+    folders = {day: f"{path}/ingest_date={day}" for day in days}
+    before = {day: store.files(folder) for day, folder in folders.items()}
+    (rows.filter(F.col("ingest_date").isin(days)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("ingest_date").parquet(path))
+    for day, folder in folders.items():
+        # A day without rows still has its old files.
+        if store.files(folder) == before[day]:
+            spark.createDataFrame([], rows.drop("ingest_date").schema).write.mode("overwrite").parquet(folder)
 
 
 def reprocess(messages: DataFrame, rates: DataFrame, landing_path: str, days: list[dt.date],

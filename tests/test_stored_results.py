@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from cardflow.operators import cleanup, offset_runs, reports
+from cardflow.operators import cleanup, offset_runs, reports, validate
 from cardflow.plans import ingest, loads
 from cardflow.plans import warehouse as jobs
 from cardflow.schemas import WAREHOUSE_SCHEMA
@@ -95,6 +95,25 @@ def test_indexed_load_fills_the_gap_after_a_failure(spark):
     assert rows_of(offset_runs.merge_runs(index.read())) == [(0, 1, 8)]
 
 
+def test_stored_rows_are_not_staged_again(spark):
+    work = work_dir(spark, "test_stored_rows")
+    wh.write_warehouse(spark.createDataFrame([txn(1)], WAREHOUSE_SCHEMA), f"{work}/table")
+    validate.validate_rows(spark.createDataFrame([txn(0, 1), txn(0, 5)], WAREHOUSE_SCHEMA).drop("transaction_id")).write.parquet(f"{work}/rows")
+    assert jobs.load_warehouse(spark, spark.read.parquet(f"{work}/rows"), f"{work}/table", f"{work}/stage", stored=True) == 1
+    assert rows_of(wh.read_warehouse(spark, f"{work}/table").select("transaction_id", "src_offset")) == [(1, 1), (2, 5)]
+    assert not os.path.exists(f"{work.removeprefix('file:')}/stage/checked")
+
+
+def test_days_of_a_table_are_replaced_in_one_write(spark, monkeypatch):
+    path, later = work_dir(spark, "test_one_write"), DAY + dt.timedelta(days=1)
+    wh.write_warehouse(spark.createDataFrame([txn(1), txn(2, user=8), txn(3, user=8, day=later)], WAREHOUSE_SCHEMA), path)
+    written, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, target, *a, **k: (written.append(target), write(self, target, *a, **k)))
+    ingest.replace_days(spark.read.parquet(path).where("user_id = 8"), path, [DAY, later])
+    assert written == [path]
+    assert rows_of(wh.read_warehouse(spark, path).select("transaction_id")) == [(2,), (3,)]
+
+
 def test_revaluation_switches_only_wrong_days(spark):
     work, other = work_dir(spark, "test_revalue"), DAY + dt.timedelta(days=1)
     rows = [txn(1), txn(2, vnd="0.00"), txn(3, usd="-0.01", vnd="-230.00"), txn(4, day=other), txn(5, day=other)]
