@@ -45,7 +45,7 @@ def land_parts(rows: DataFrame, root: str, commit: str) -> None:
         day = f"transactions_{_day_of(folder):%d%m%Y}{landing.FOLDER_SUFFIX}"
         for i, part in enumerate(store.files(f"{draft}/{folder}")):
             landed.append(f"{day}/part-{attempt}-{i:05d}.csv")
-            store.move(f"{draft}/{folder}/{part}", f"{root}/{landed[-1]}")
+            store.place(f"{draft}/{folder}/{part}", f"{root}/{landed[-1]}")
     store.write_text(record, "\n".join(landed))
 
 

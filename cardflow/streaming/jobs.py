@@ -94,7 +94,9 @@ def start_landing_area(messages: DataFrame, rates: DataFrame, root: str, quarant
     Each trigger parses its messages once for both. A trigger that is repeated after a failure replaces its
     own quarantine rows and lands its parts once; the daily load reads the folders under ``root``.
     """
-    parsed, rates = cleanup.parsed_messages(messages, zone), stored(rates)
+    # Only malformed messages need their bytes again, for the quarantine.
+    parsed = cleanup.parsed_messages(messages, zone).withColumn("value", F.when(F.col("malformed"), F.col("value")))
+    rates = stored(rates)
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
         staging = work_dir(batch.sparkSession, f"landing_batch_{batch_id}")

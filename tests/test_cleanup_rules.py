@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardflow.config import RunSettings
+from cardflow.functions import jsonwire
 from cardflow.operators import cleanup, validate
 from cardflow.plans import dashboards, inputs
 from tests import rules_model as model

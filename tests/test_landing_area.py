@@ -111,6 +111,14 @@ def test_archives_hold_each_folder_once(spark):
     assert sorted(names) == ["trans_04032026.csv", "trans_05032026.csv"]
 
 
+def test_only_malformed_lines_keep_their_text(spark):
+    work = work_dir(spark, "test_staged_lines")
+    files = landing_jobs.landing.folder_files(listing_of(spark, [part(DAY, "a.csv", [line(1, "a"), "7,1,2"])]))
+    landing_jobs.sync_files(spark, files, f"{work}/table", f"{work}/side")
+    assert sorted((r.src_line, r.line) for r in spark.read.parquet(f"{work}/side/lines").collect()) == [(1, None), (2, "7,1,2")]
+    assert [r.line for r in spark.read.parquet(f"{work}/side/malformed").collect()] == ["7,1,2"]
+
+
 def test_projected_values_of_a_landed_line(spark):
     lines = landing_jobs.landing.scan(listing_of(spark, [part(DAY, "a.csv", [line(3, "x\ny")])]))
     row = landing_jobs.project(lines).first().asDict()
